@@ -1,0 +1,21 @@
+"""Broadcast decisions backed by a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A side this small is sent whole to every task; anything larger is joined
+# by shuffle, where adaptive execution may still pick a broadcast at run time.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+
+    The count reads at most ``max_rows + 1`` rows, so the check stays cheap
+    even when the side turns out to be large.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
