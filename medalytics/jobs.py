@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medalytics.plans import rankings, scope
+from medalytics.plans import country, rankings, scope, transfers
 from medalytics.sources import tables
 
 
@@ -148,3 +148,105 @@ def medals_per_noc_sport(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_athletes_per_sport(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The best athletes of each sport, ties kept."""
     return rankings.top_athletes_per_sport(_starts(spark, data_dir), k)
+
+
+# Country reports ---------------------------------------------------------
+
+def top_gold_medallists(spark: SparkSession, data_dir: str, noc: str = "XTR") -> DataFrame:
+    """Athletes of a committee tied for the most golds."""
+    return country.top_gold_medallists(_starts(spark, data_dir), noc)
+
+
+def last_gold_year(spark: SparkSession, data_dir: str, noc: str = "XTR",
+                   sport: str = "Wrestling") -> DataFrame:
+    """Latest gold year of a committee in a sport; no row if never."""
+    return country.last_gold_year(_starts(spark, data_dir), noc, sport)
+
+
+def oldest_gold_medallists(spark: SparkSession, data_dir: str, noc: str = "XTR") -> DataFrame:
+    """Oldest gold medallists of a committee, ties kept."""
+    return country.oldest_gold_medallists(_starts(spark, data_dir), noc)
+
+
+def sport_medal_count(spark: SparkSession, data_dir: str, noc: str = "XTR",
+                      sport: str = "Wrestling") -> DataFrame:
+    """Medals of a committee in a sport."""
+    return country.sport_medal_count(_starts(spark, data_dir), noc, sport)
+
+
+def country_report(spark: SparkSession, data_dir: str, noc: str = "XTR",
+                   sport: str = "Wrestling") -> DataFrame:
+    """One-row country report."""
+    return country.country_report(_starts(spark, data_dir), noc, sport)
+
+
+def best_athlete_per_noc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most-gold athletes of every committee."""
+    return country.best_athlete_per_noc(_starts(spark, data_dir))
+
+
+def last_gold_year_per_noc_sport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest gold year of every committee and sport."""
+    return country.last_gold_year_per_noc_sport(_starts(spark, data_dir))
+
+
+def oldest_gold_medallist_per_noc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Oldest gold medallists of every committee."""
+    return country.oldest_gold_medallist_per_noc(_starts(spark, data_dir))
+
+
+# Transfers ---------------------------------------------------------------
+
+def arrival_count(spark: SparkSession, data_dir: str, noc: str = "XVA") -> DataFrame:
+    """Athletes who moved into a committee."""
+    return transfers.arrival_count(_starts(spark, data_dir), noc)
+
+
+def arrivals(spark: SparkSession, data_dir: str, noc: str = "XVA") -> DataFrame:
+    """Team pairs of athletes who moved into a committee."""
+    return transfers.arrivals(_starts(spark, data_dir), noc)
+
+
+def arrival_golds(spark: SparkSession, data_dir: str, noc: str = "XVA") -> DataFrame:
+    """Arrivals ranked by golds for the committee."""
+    return transfers.arrival_golds(_starts(spark, data_dir), noc)
+
+
+def arrival_golds_per_team_pair(spark: SparkSession, data_dir: str, noc: str = "XVA") -> DataFrame:
+    """Arrival golds counted once per team pair."""
+    return transfers.arrival_golds(_starts(spark, data_dir), noc, per_team_pair=True)
+
+
+def departure_count(spark: SparkSession, data_dir: str, noc: str = "XVA") -> DataFrame:
+    """Athletes who left a committee."""
+    return transfers.departure_count(_starts(spark, data_dir), noc)
+
+
+def departures(spark: SparkSession, data_dir: str, noc: str = "XVA") -> DataFrame:
+    """Team pairs of athletes who left a committee."""
+    return transfers.departures(_starts(spark, data_dir), noc)
+
+
+def departure_medals(spark: SparkSession, data_dir: str, noc: str = "XVA") -> DataFrame:
+    """Departures ranked by medals for the committee, per colour."""
+    return transfers.departure_medals(_starts(spark, data_dir), noc)
+
+
+def departure_medals_per_team_pair(spark: SparkSession, data_dir: str, noc: str = "XVA") -> DataFrame:
+    """Departure medals counted once per team pair."""
+    return transfers.departure_medals(_starts(spark, data_dir), noc, per_team_pair=True)
+
+
+def committee_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ordered committee move of every athlete."""
+    return transfers.committee_switches(_starts(spark, data_dir))
+
+
+def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athletes per ordered committee move."""
+    return transfers.transfer_flows(_starts(spark, data_dir))
+
+
+def transfer_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest moves linking committees."""
+    return transfers.transfer_reachability(_starts(spark, data_dir))
