@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medalytics.plans import country, rankings, scope, transfers
+from medalytics.plans import country, rankings, scope, transfers, validation
 from medalytics.sources import tables
 
 
@@ -250,3 +250,76 @@ def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fewest moves linking committees."""
     return transfers.transfer_reachability(_starts(spark, data_dir))
+
+
+# Profiling and validation -----------------------------------------------
+
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns and rows of the cleaned staging results."""
+    return validation.table_shape(_cleaned(spark, data_dir))
+
+
+def distinct_nocs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct codes of the repaired lookup."""
+    return validation.distinct_nocs(_lookup(spark, data_dir))
+
+
+def distinct_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct athlete ids of the cleaned staging results."""
+    return validation.distinct_athletes(_cleaned(spark, data_dir))
+
+
+def gold_rows(spark: SparkSession, data_dir: str, medal: str = "Gold") -> DataFrame:
+    """Cleaned rows carrying a medal value."""
+    return validation.medal_rows(_cleaned(spark, data_dir), medal)
+
+
+def name_prefix_count(spark: SparkSession, data_dir: str, pattern: str = "Ka %") -> DataFrame:
+    """Cleaned rows whose name matches a LIKE pattern."""
+    return validation.name_matches(_cleaned(spark, data_dir), pattern)
+
+
+def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows lacking age, height or weight."""
+    return validation.missing_values(_cleaned(spark, data_dir))
+
+
+def varying_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributes that vary within an athlete id."""
+    return validation.varying_attributes(_cleaned(spark, data_dir))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every staging column."""
+    return validation.column_profile(_results(spark, data_dir))
+
+
+def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls in required staging columns."""
+    return validation.check_required(_results(spark, data_dir))
+
+
+def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sex and season values outside their domains."""
+    return validation.check_domain(_results(spark, data_dir))
+
+
+def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated or partly null participation keys."""
+    return validation.check_primary_key(_cleaned(spark, data_dir))
+
+
+def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result codes missing from the unrepaired lookup."""
+    return validation.check_foreign_key(_cleaned(spark, data_dir),
+                                        tables.read_committee_codes(spark, data_dir))
+
+
+def conflicting_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athlete ids with conflicting attributes."""
+    return validation.conflicting_athletes(_starts(spark, data_dir))
+
+
+def check_games_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose games label disagrees with year and season."""
+    return validation.check_games_label(_results(spark, data_dir))
