@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medalytics.plans import country, rankings, scope, transfers, validation
-from medalytics.sources import tables
+from medalytics.operators import constraints
+from medalytics.plans import country, loading, rankings, scope, transfers, validation
+from medalytics.plans import model as model_plan
+from medalytics.session import new_run_dir
+from medalytics.sources import delivery, sinks, tables
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,3 +326,129 @@ def conflicting_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_games_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose games label disagrees with year and season."""
     return validation.check_games_label(_results(spark, data_dir))
+
+
+# Delivered files ---------------------------------------------------------
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_source_lines(spark, data_dir)
+
+
+def file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and bytes of every delivered file."""
+    return delivery.file_profile(_lines(spark, data_dir))
+
+
+def matching_lines(spark: SparkSession, data_dir: str, text: str = "Valdoria") -> DataFrame:
+    """Lines containing a text, per delivered file."""
+    return delivery.matching_lines(_lines(spark, data_dir), text)
+
+
+def encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Character set of every delivered file."""
+    return delivery.encoding_audit(_lines(spark, data_dir))
+
+
+def extract_column(spark: SparkSession, data_dir: str, name: str = "Team") -> DataFrame:
+    """One raw column, chosen by header name, from every delivered file."""
+    return delivery.extract_column(_lines(spark, data_dir), name)
+
+
+def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected delivered lines with their first reason."""
+    return delivery.malformed_lines(_lines(spark, data_dir))
+
+
+def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unparsable and over-long raw values of delivered records."""
+    return delivery.type_violations(_lines(spark, data_dir))
+
+
+def load_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted delivered records, written with their quarantine."""
+    return loading.load_results_csv(_lines(spark, data_dir), new_run_dir(spark, "results_csv"))
+
+
+def load_committee_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checked, repaired lookup as written."""
+    return loading.load_committee_lookup(tables.read_committee_codes(spark, data_dir),
+                                         new_run_dir(spark, "regions"))
+
+
+# Model -------------------------------------------------------------------
+
+def _model(spark: SparkSession, data_dir: str) -> model_plan.Model:
+    return model_plan.build_model(_starts(spark, data_dir), _lookup(spark, data_dir))
+
+
+def build_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athlete table, written with the report of ids with several attribute sets."""
+    m = _model(spark, data_dir)
+    root = new_run_dir(spark, "athletes")
+    report = constraints.attribute_versions(m.athletes, "athlete_id",
+                                            model_plan.ATHLETE_ATTRIBUTES)
+    sinks.publish({"athletes": m.athletes, "athlete_versions": report}, root)
+    return model_plan.athletes_view(model_plan.Model(
+        m.regions, sinks.read_published(spark, root, "athletes"), m.entries, m.participations))
+
+
+def build_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entry table with surrogate keys, checked unique before it is written."""
+    m = _model(spark, data_dir)
+    constraints.require_empty(model_plan.key_collisions(m), "surrogate key collision")
+    root = new_run_dir(spark, "entries")
+    sinks.publish({"entries": m.entries}, root)
+    return sinks.read_published(spark, root, "entries").select("entry_id", *scope.ENTRY_KEY)
+
+
+def build_participations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact table by natural entry key, written with its key and reference reports."""
+    m = _model(spark, data_dir)
+    root = new_run_dir(spark, "participations")
+    keys = constraints.key_violations(m.participations, ["athlete_id", "entry_id"])
+    to_athletes = constraints.orphans(m.participations, m.athletes, ["athlete_key"])
+    to_entries = constraints.orphans(m.participations, m.entries, ["entry_id"])
+    sinks.publish({"participations": m.participations, "entries": m.entries,
+                   "key_violations": keys, "orphan_athletes": to_athletes,
+                   "orphan_entries": to_entries}, root)
+    written = model_plan.Model(m.regions, m.athletes,
+                               sinks.read_published(spark, root, "entries"),
+                               sinks.read_published(spark, root, "participations"))
+    return model_plan.participations_view(written)
+
+
+def build_results_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, validate and write the four-table model; sizes of its tables."""
+    return loading.build_results_model(_results(spark, data_dir),
+                                       tables.read_committee_codes(spark, data_dir),
+                                       new_run_dir(spark, "model"))
+
+
+def reconstruct_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat 14-column rows rebuilt from the model."""
+    return model_plan.reconstruct(_model(spark, data_dir))
+
+
+def reconcile_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multiset comparison of cleaned rows and rows rebuilt from the model."""
+    return model_plan.reconcile(_cleaned(spark, data_dir),
+                                model_plan.reconstruct(_model(spark, data_dir)))
+
+
+def export_model_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the model, export it to CSV and check the read-back."""
+    root = new_run_dir(spark, "model")
+    loading.build_results_model(_results(spark, data_dir),
+                                tables.read_committee_codes(spark, data_dir), root)
+    return loading.export_model_csv(loading.read_model(spark, root),
+                                    new_run_dir(spark, "model_csv"))
+
+
+def append_results_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivered files into a model built from the stored results."""
+    root = new_run_dir(spark, "model")
+    raw_lookup = tables.read_committee_codes(spark, data_dir)
+    loading.build_results_model(_results(spark, data_dir), raw_lookup, root)
+    delivered = loading.load_results_csv(_lines(spark, data_dir),
+                                         new_run_dir(spark, "results_csv"))
+    return loading.merge_delivery(loading.as_staging(delivered), raw_lookup, root)
