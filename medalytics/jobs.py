@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from medalytics.operators import constraints
-from medalytics.plans import country, loading, rankings, scope, transfers, validation
+from medalytics.plans import (analytics, country, learning, loading, rankings, scope,
+                              transfers, validation)
 from medalytics.plans import model as model_plan
 from medalytics.session import new_run_dir
 from medalytics.sources import delivery, sinks, tables
@@ -452,3 +453,60 @@ def append_results_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = loading.load_results_csv(_lines(spark, data_dir),
                                          new_run_dir(spark, "results_csv"))
     return loading.merge_delivery(loading.as_staging(delivered), raw_lookup, root)
+
+
+# Analytics ---------------------------------------------------------------
+
+def athlete_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career summary of every athlete."""
+    return analytics.athlete_careers(_starts(spark, data_dir))
+
+
+def repeat_medallists(spark: SparkSession, data_dir: str, min_editions: int = 3) -> DataFrame:
+    """Athletes with medals at several editions."""
+    return analytics.repeat_medallists(_starts(spark, data_dir), min_editions)
+
+
+def edition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of every edition."""
+    return analytics.edition_summary(_starts(spark, data_dir))
+
+
+def body_stats_by_sport_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean height and weight per sport and sex."""
+    return analytics.body_stats_by_sport_sex(_starts(spark, data_dir))
+
+
+def age_quantiles_by_sport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate age percentiles per sport and sex."""
+    return analytics.age_quantiles_by_sport(_starts(spark, data_dir))
+
+
+def approx_athletes_per_noc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct athletes per committee."""
+    return analytics.approx_athletes_per_noc(_starts(spark, data_dir))
+
+
+def name_search(spark: SparkSession, data_dir: str, query: str = "Zen") -> DataFrame:
+    """Athletes whose folded name contains the folded query."""
+    return analytics.name_search(_starts(spark, data_dir), query)
+
+
+def probable_duplicate_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Id pairs that probably denote one person."""
+    return analytics.probable_duplicate_athletes(_starts(spark, data_dir))
+
+
+def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teammate community of every athlete."""
+    return analytics.teammate_components(_starts(spark, data_dir))
+
+
+def weight_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted weight of every athlete profile."""
+    return learning.weight_imputation(_starts(spark, data_dir))
+
+
+def medal_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medal chance of every start after 2008."""
+    return learning.medal_likelihood(_starts(spark, data_dir))
