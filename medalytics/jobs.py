@@ -16,6 +16,7 @@ from medalytics.plans import (analytics, country, learning, loading, rankings, s
 from medalytics.plans import model as model_plan
 from medalytics.session import new_run_dir
 from medalytics.sources import delivery, sinks, tables
+from medalytics.streaming import feed
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -510,3 +511,44 @@ def weight_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def medal_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medal chance of every start after 2008."""
     return learning.medal_likelihood(_starts(spark, data_dir))
+
+
+# Live feed ---------------------------------------------------------------
+
+def _feed_output(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Run the feed stream over the stored feed into a fresh folder, read one table."""
+    root = new_run_dir(spark, "feed")
+    feed.run_feed(spark, tables.table_path(data_dir, "result_feed") + "*", root,
+                  base_path=data_dir)
+    return feed.read_output(spark, root, name)
+
+
+def live_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly-once copy of the award feed."""
+    return _feed_output(spark, data_dir, "messages")
+
+
+def live_medal_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live medal table net of revocations."""
+    return _feed_output(spark, data_dir, "medal_table")
+
+
+def live_medals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid awards per committee and event-time hour."""
+    return _feed_output(spark, data_dir, "medals_hourly")
+
+
+def live_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages arriving over an hour behind the event time already seen."""
+    return _feed_output(spark, data_dir, "late_messages")
+
+
+def live_unmatched_revokes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revocations that cancel no award."""
+    return _feed_output(spark, data_dir, "unmatched_revokes")
+
+
+def live_awards_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid live awards with athlete names from the results."""
+    messages = _feed_output(spark, data_dir, "messages")
+    return feed.awards_with_names(messages, _results(spark, data_dir))
