@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from medalytics.operators import constraints
-from medalytics.plans import (analytics, country, learning, loading, rankings, scope,
-                              transfers, validation)
+from medalytics.plans import (analytics, country, learning, loading, pipeline, rankings,
+                              scope, transfers, validation)
 from medalytics.plans import model as model_plan
 from medalytics.session import new_run_dir
 from medalytics.sources import delivery, sinks, tables
@@ -434,7 +434,7 @@ def reconstruct_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multiset comparison of cleaned rows and rows rebuilt from the model."""
     return model_plan.reconcile(_cleaned(spark, data_dir),
-                                model_plan.reconstruct(_model(spark, data_dir)))
+                                model_plan.reconstruct_unordered(_model(spark, data_dir)))
 
 
 def export_model_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -552,3 +552,12 @@ def live_awards_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid live awards with athlete names from the results."""
     messages = _feed_output(spark, data_dir, "messages")
     return feed.awards_with_names(messages, _results(spark, data_dir))
+
+
+# Whole run ---------------------------------------------------------------
+
+def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, clean, split, validate and write every report; sizes of the reports."""
+    return pipeline.run_all_reports(_results(spark, data_dir),
+                                    tables.read_committee_codes(spark, data_dir),
+                                    _lines(spark, data_dir), new_run_dir(spark, "all_reports"))
