@@ -19,36 +19,60 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def compact_key(df: DataFrame, column: str) -> DataFrame:
+    """Replace a wide key column by a 64-bit hash when that keeps keys apart.
+
+    Distinct keys and distinct hashes are counted in one aggregate; if any
+    two keys share a hash the original column is kept, so the result is
+    always exact.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(F.col(column)))
+    counts = (hashed.select(column, "_hash").distinct()
+              .agg(F.count(F.lit(1)).alias("keys"), F.count_distinct("_hash").alias("hashes"))
+              .first())
+    if counts["keys"] == counts["hashes"]:
+        return hashed.drop(column).withColumnRenamed("_hash", column)
+    return df
+
+
 def group_components(nodes: DataFrame, memberships: DataFrame, node: str,
                      group: str, max_iterations: int = 200) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``nodes`` lists every node (one column ``node``); ``memberships`` holds
     (node, group) rows, and nodes sharing a group are linked. Links are never
-    expanded to pairs: each round sends a label from nodes to groups (minimum
-    per group) and back (minimum per node), then jumps each label to its own
-    label's label, which halves path lengths. Nodes without a group keep their
-    own value. Returns (node, component).
+    expanded to pairs. Groups with one member link nothing and are dropped
+    first. Each round sends labels from nodes to groups (minimum per group)
+    and back (minimum per node), then jumps every label to its own label's
+    label, which shortens label chains. The link and label tables grow with
+    the data, so their joins are hinted to shuffle rather than broadcast.
+    Nodes outside every shared group keep their own value. Returns
+    (node, component).
     """
-    links = memberships.select(node, group).where(F.col(group).isNotNull()).distinct()
-    links = _cut(links)
-    labels = _cut(nodes.select(node).distinct().withColumn("label", F.col(node)))
+    member_sets = compact_key(
+        memberships.select(node, group).where(F.col(group).isNotNull()).distinct(), group)
+    shared = (member_sets.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
+              .where(F.col("_size") > 1).select(group))
+    links = _cut(member_sets.join(shared, group, "left_semi"))
+    labels = _cut(links.select(node).distinct().withColumn("label", F.col(node)))
     for _ in range(max_iterations):
-        group_label = (links.join(labels, node)
-                       .groupBy(group).agg(F.min("label").alias("glabel")))
-        candidate = (links.join(group_label, group)
-                     .groupBy(node).agg(F.min("glabel").alias("cand")))
-        lowered = (labels.join(candidate, node, "left")
-                   .select(node, F.least("label", F.coalesce("cand", "label")).alias("label")))
+        group_label = (links.join(labels.hint("shuffle_hash"), node)
+                       .groupBy(group).agg(F.min("label").alias("_glabel")))
+        candidate = (links.join(group_label.hint("shuffle_hash"), group)
+                     .groupBy(node).agg(F.min("_glabel").alias("_cand")))
+        lowered = _cut(labels.withColumnRenamed("label", "_old")
+                       .join(candidate.hint("shuffle_hash"), node)
+                       .select(node, "_old", F.least("_old", "_cand").alias("label")))
         hop = lowered.select(F.col(node).alias("_via"), F.col("label").alias("_via_label"))
-        jumped = (lowered.join(hop, lowered["label"] == hop["_via"], "left")
-                  .select(node, F.least("label", F.coalesce("_via_label", "label")).alias("label")))
-        jumped = _cut(jumped)
-        changed = (jumped.alias("n").join(labels.alias("o"), node)
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
+        jumped = _cut(lowered.join(hop.hint("shuffle_hash"), lowered["label"] == hop["_via"], "left")
+                      .select(node, "_old",
+                              F.least("label", F.coalesce("_via_label", "label")).alias("label")))
+        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.select(node, "label")
         if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+            everyone = nodes.select(node).distinct()
+            return (everyone.join(labels, node, "left")
+                    .select(node, F.coalesce("label", F.col(node)).alias("component")))
     raise RuntimeError(f"components did not converge in {max_iterations} rounds")
 
 

@@ -13,11 +13,15 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
+# Tables of one set are written by this many concurrent Spark jobs; small
+# tables then share the cluster instead of queueing behind each other.
+WRITE_THREADS = 8
 COMMIT_SCHEMA = "version string, committed_at double, tables map<string, array<string>>"
 
 # CSV layout of exports: no header, "" for a quote, text kept as it is, null
@@ -49,8 +53,9 @@ def publish(tables: dict[str, DataFrame], root: str, fmt: str = "parquet",
     """Write every table under a fresh version of ``root`` and commit it.
 
     With ``extend`` each table's new folder is added to the folders of the
-    newest commit (an append); otherwise it replaces them. Returns the
-    committed folder lists.
+    newest commit (an append); otherwise it replaces them. Tables are
+    written concurrently and the commit record is appended only after all
+    of them succeeded. Returns the committed folder lists.
     """
     if not tables:
         raise ValueError("nothing to publish")
@@ -58,12 +63,18 @@ def publish(tables: dict[str, DataFrame], root: str, fmt: str = "parquet",
     base = latest_commit(spark, root) if extend else None
     folders = dict(base["tables"]) if base is not None else {}
     version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    for name, df in tables.items():
-        path = os.path.join(root, version, name)
-        writer = df.write.mode("errorifexists").format(fmt)
+    paths = {name: os.path.join(root, version, name) for name in tables}
+
+    def write(name: str) -> None:
+        writer = tables[name].write.mode("errorifexists").format(fmt)
         if fmt == "csv":
             writer = writer.options(**CSV_WRITE)
-        writer.save(path)
+        writer.save(paths[name])
+
+    with ThreadPoolExecutor(max_workers=min(WRITE_THREADS, len(tables))) as pool:
+        for done in [pool.submit(write, name) for name in tables]:
+            done.result()
+    for name, path in paths.items():
         folders[name] = list(folders.get(name, [])) + [path] if extend else [path]
     record = spark.createDataFrame([(version, time.time(), folders)], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(_commit_log(root))
