@@ -150,6 +150,11 @@ def medals_per_noc_sport(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.medals_per_noc_sport(_starts(spark, data_dir))
 
 
+def medal_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest runs of consecutive medal editions per committee and event."""
+    return rankings.medal_streaks(_starts(spark, data_dir))
+
+
 def top_athletes_per_sport(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The best athletes of each sport, ties kept."""
     return rankings.top_athletes_per_sport(_starts(spark, data_dir), k)

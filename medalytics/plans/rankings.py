@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from medalytics.operators.ranking import rank_by_scores
+from medalytics.operators.sizing import broadcast_if_small
 from medalytics.plans.scope import CLEANED_CTE, STARTS_CTE
 from medalytics.schema import MEDALS
 
@@ -212,6 +213,34 @@ def top_athletes_per_sport(starts_df: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("sport", "athlete_id", "gold", "medals", "rank")
 
 
+def medal_streaks(starts_df: DataFrame) -> DataFrame:
+    """Longest run of consecutive editions with a medal, per committee, event and season.
+
+    Editions of a season are numbered in year order (a table of one row per
+    edition, bounded by the calendar); a committee's medal editions in an
+    event form islands of consecutive numbers, found by subtracting a row
+    number. Windows are partitioned by (committee, event, season), whose
+    size is at most the number of editions. Ties keep the earliest run.
+    """
+    editions = starts_df.select("year", "season").distinct()
+    numbered = editions.withColumn(
+        "_edition", F.row_number().over(Window.partitionBy("season").orderBy("year")))
+    won = (starts_df.where(F.col("medal").isin(MEDALS))
+           .select("noc", "event", "year", "season").distinct()
+           .join(broadcast_if_small(numbered), ["year", "season"]))
+    order = Window.partitionBy("noc", "event", "season").orderBy("_edition")
+    runs = (won.withColumn("_island", F.col("_edition") - F.row_number().over(order))
+            .groupBy("noc", "event", "season", "_island")
+            .agg(F.count(F.lit(1)).alias("longest"), F.min("year").alias("first_year"),
+                 F.max("year").alias("last_year")))
+    best = F.max_by(F.struct("longest", "first_year", "last_year"),
+                    F.struct(F.col("longest"), -F.col("first_year")))
+    return (runs.groupBy("noc", "event", "season").agg(best.alias("_b"))
+            .select("noc", "event", "season", F.col("_b.longest").alias("longest"),
+                    F.col("_b.first_year").alias("first_year"),
+                    F.col("_b.last_year").alias("last_year")))
+
+
 # Reference SQL (DuckDB) for the reports above, over the stored tables.
 
 PARTICIPATIONS_BY_REGION_SQL = STARTS_CTE + """
@@ -369,3 +398,18 @@ r AS (
 )
 SELECT sport, athlete_id, gold, medals, rank FROM r WHERE rank <= 3
 """
+
+MEDAL_STREAKS_SQL = STARTS_CTE + """,
+ed AS (SELECT year, season, row_number() OVER (PARTITION BY season ORDER BY year) AS e
+       FROM (SELECT DISTINCT year, season FROM starts)),
+won AS (SELECT DISTINCT s.noc, s.event, s.year, s.season, ed.e FROM starts s
+        JOIN ed ON s.year = ed.year AND s.season = ed.season
+        WHERE s.medal IN ('Gold', 'Silver', 'Bronze')),
+isl AS (SELECT *, e - row_number() OVER (PARTITION BY noc, event, season ORDER BY e) AS g FROM won),
+runs AS (SELECT noc, event, season, g, count(*)::BIGINT AS longest, min(year) AS first_year,
+                max(year) AS last_year FROM isl GROUP BY noc, event, season, g)
+SELECT noc, event, season, longest, first_year, last_year FROM (
+    SELECT *, row_number() OVER (PARTITION BY noc, event, season
+                                 ORDER BY longest DESC, first_year) AS rk FROM runs)
+WHERE rk = 1
+"""

@@ -49,9 +49,21 @@ def feed_stream(spark: SparkSession, path: str, base_path: str | None = None,
     return reader.parquet(path)
 
 
+# Order of copies of one message: earliest arrival first; copies arriving at
+# the same instant prefer one that names a committee, then the smallest payload.
+TIE_ORDER = ["received_ts", "_no_noc", "noc", "medal", "action", "ref_feed_id", "event_ts",
+             "athlete_id", "sport", "event"]
+
+
 def first_arrivals(messages: DataFrame) -> DataFrame:
-    """One row per feed_id: the copy with the smallest received_ts."""
-    first = F.min_by(F.struct(*FEED_COLUMNS), F.col("received_ts"))
+    """One row per feed_id: the copy with the smallest received_ts.
+
+    Copies normally share their payload; when copies that arrived at the same
+    instant differ, the choice is made deterministic by ``TIE_ORDER``.
+    """
+    key = F.struct(*[F.col("noc").isNull().alias(c) if c == "_no_noc" else F.col(c)
+                     for c in TIE_ORDER])
+    first = F.min_by(F.struct(*FEED_COLUMNS), key)
     return (messages.groupBy("feed_id").agg(first.alias("_m"))
             .select(*[F.col(f"_m.{c}").alias(c) for c in FEED_COLUMNS]))
 
@@ -194,7 +206,11 @@ _FIRST = """
 WITH f AS (
     SELECT feed_id, event_ts::TIMESTAMP AS event_ts, received_ts::TIMESTAMP AS received_ts,
            athlete_id, noc, sport, event, medal, action, ref_feed_id
-    FROM (SELECT *, row_number() OVER (PARTITION BY feed_id ORDER BY received_ts) AS rn
+    FROM (SELECT *, row_number() OVER (
+                PARTITION BY feed_id
+                ORDER BY received_ts, noc IS NULL, noc NULLS FIRST, medal NULLS FIRST,
+                         action NULLS FIRST, ref_feed_id NULLS FIRST, event_ts, athlete_id,
+                         sport, event) AS rn
           FROM result_feed) WHERE rn = 1
 ),
 valid AS (

@@ -162,3 +162,15 @@ def test_strict_lookup_checks_fail_before_writing(spark):
     too_long = spark.createDataFrame([("ABCD", "Region", None)], LOOKUP_SCHEMA)
     with pytest.raises(constraints.ConstraintViolation):
         checked_lookup(too_long)
+
+
+def test_strict_build_fails_on_a_removed_row(spark, tables):
+    from medalytics.plans.loading import build_results_model
+    from medalytics.session import new_run_dir
+    changed = [list(r) for r in GOLDEN]
+    changed[10][RESULT_SCHEMA.fieldNames().index("sex")] = "X"  # the 1912 row
+    results = spark.createDataFrame([tuple(r) for r in changed], RESULT_SCHEMA)
+    clean = spark.createDataFrame(GOLDEN[:3], RESULT_SCHEMA)
+    build_results_model(clean, tables["raw"], new_run_dir(spark, "strict"), strict=True)
+    with pytest.raises(constraints.ConstraintViolation):
+        build_results_model(results, tables["raw"], new_run_dir(spark, "strict"), strict=True)
