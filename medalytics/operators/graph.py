@@ -1,13 +1,16 @@
 """Graph operators as iterated joins: connected components and hop counts.
 
 Each iteration is a small number of shuffles over edge and label tables, and
-its result is checkpointed to the shared checkpoint folder so lineage does
-not grow with the number of iterations and a lost executor only recomputes
-the current step.
+its result is written to the shared work folder and read back, so lineage
+does not grow with the number of iterations and a lost executor only
+recomputes the current step.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +18,16 @@ from medalytics.session import work_root
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write one round's table to the shared folder and read it back.
+
+    A written table starts the next round from a plain scan with real file
+    statistics. A checkpoint would also cut the lineage, but it keeps the
+    original plan's constraints, which pile up round after round and make
+    planning slower each time.
+    """
+    path = os.path.join(work_root(df.sparkSession), "medalytics", "rounds", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def compact_key(df: DataFrame, column: str) -> DataFrame:
@@ -36,15 +47,16 @@ def compact_key(df: DataFrame, column: str) -> DataFrame:
 
 
 def group_components(nodes: DataFrame, memberships: DataFrame, node: str,
-                     group: str, max_iterations: int = 200) -> DataFrame:
+                     group: str, max_iterations: int = 200, jumps: int = 1) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``nodes`` lists every node (one column ``node``); ``memberships`` holds
     (node, group) rows, and nodes sharing a group are linked. Links are never
     expanded to pairs. Groups with one member link nothing and are dropped
     first. Each round sends labels from nodes to groups (minimum per group)
-    and back (minimum per node), then jumps every label to its own label's
-    label, which shortens label chains. The link and label tables grow with
+    and back (minimum per node), then ``jumps`` times replaces every label by
+    its own label's label; each jump halves the label chains and only reads
+    the node-sized label table. The link and label tables grow with
     the data, so their joins are hinted to shuffle rather than broadcast.
     Nodes outside every shared group keep their own value. Returns
     (node, component).
@@ -63,10 +75,14 @@ def group_components(nodes: DataFrame, memberships: DataFrame, node: str,
         lowered = _cut(labels.withColumnRenamed("label", "_old")
                        .join(candidate.hint("shuffle_hash"), node)
                        .select(node, "_old", F.least("_old", "_cand").alias("label")))
-        hop = lowered.select(F.col(node).alias("_via"), F.col("label").alias("_via_label"))
-        jumped = _cut(lowered.join(hop.hint("shuffle_hash"), lowered["label"] == hop["_via"], "left")
-                      .select(node, "_old",
-                              F.least("label", F.coalesce("_via_label", "label")).alias("label")))
+        jumped = lowered
+        for _jump in range(jumps):
+            hop = jumped.select(F.col(node).alias("_via"), F.col("label").alias("_via_label"))
+            # Names are unique on each side, so the condition cannot bind to
+            # the wrong copy of this self-join.
+            jumped = _cut(jumped.join(hop.hint("shuffle_hash"), F.col("label") == F.col("_via"), "left")
+                          .select(node, "_old",
+                                  F.least("label", F.coalesce("_via_label", "label")).alias("label")))
         changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped.select(node, "label")
         if changed == 0:
