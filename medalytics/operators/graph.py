@@ -47,51 +47,76 @@ def compact_key(df: DataFrame, column: str) -> DataFrame:
 
 
 def group_components(nodes: DataFrame, memberships: DataFrame, node: str,
-                     group: str, max_iterations: int = 200, jumps: int = 1) -> DataFrame:
+                     group: str, max_iterations: int = 200) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``nodes`` lists every node (one column ``node``); ``memberships`` holds
-    (node, group) rows, and nodes sharing a group are linked. Links are never
-    expanded to pairs. Groups with one member link nothing and are dropped
-    first. Each round sends labels from nodes to groups (minimum per group)
-    and back (minimum per node), then ``jumps`` times replaces every label by
-    its own label's label; each jump halves the label chains and only reads
-    the node-sized label table. The link and label tables grow with
-    the data, so their joins are hinted to shuffle rather than broadcast.
-    Nodes outside every shared group keep their own value. Returns
+    (node, group) rows, and nodes sharing a group are linked. A group is
+    never expanded into pairs: each member is linked to the group's smallest
+    member (a star), which connects the group with one edge per member.
+    Groups with one member link nothing. Components of those edges come from
+    ``edge_components``. Nodes without links keep their own value. Returns
     (node, component).
     """
     member_sets = compact_key(
         memberships.select(node, group).where(F.col(group).isNotNull()).distinct(), group)
-    shared = (member_sets.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
-              .where(F.col("_size") > 1).select(group))
-    links = _cut(member_sets.join(shared, group, "left_semi"))
-    labels = _cut(links.select(node).distinct().withColumn("label", F.col(node)))
+    smallest = member_sets.groupBy(group).agg(F.min(node).alias("_center"))
+    edges = (member_sets.join(smallest.hint("shuffle_hash"), group)
+             .where(F.col(node) != F.col("_center"))
+             .select(F.col(node).alias("_a"), F.col("_center").alias("_b")).distinct())
+    labels = edge_components(edges, max_iterations)
+    everyone = nodes.select(node).distinct()
+    return (everyone.join(labels, everyone[node] == labels["_a"], "left")
+            .select(node, F.coalesce("_b", F.col(node)).alias("component")))
+
+
+def edge_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+    """(node, smallest node of its component) for nodes of undirected edges.
+
+    ``edges`` has columns ``_a`` > ``_b``. Alternating large-star and
+    small-star steps rewrite the edge set into one star per component
+    centred on its smallest node; the number of rounds grows with the log of
+    the component size, not with its diameter. Each step is one aggregate
+    and one join over the edge table, written out and read back. Returns
+    columns ``_a`` (every non-centre node) and ``_b`` (its centre).
+    """
+    current = _cut(edges.where(F.col("_a") > F.col("_b")).distinct())
     for _ in range(max_iterations):
-        group_label = (links.join(labels.hint("shuffle_hash"), node)
-                       .groupBy(group).agg(F.min("label").alias("_glabel")))
-        candidate = (links.join(group_label.hint("shuffle_hash"), group)
-                     .groupBy(node).agg(F.min("_glabel").alias("_cand")))
-        lowered = _cut(labels.withColumnRenamed("label", "_old")
-                       .join(candidate.hint("shuffle_hash"), node)
-                       .select(node, "_old", F.least("_old", "_cand").alias("label")))
-        jumped = lowered
-        for _jump in range(jumps):
-            hop = jumped.select(F.col(node).alias("_via"), F.col("label").alias("_via_label"))
-            # Names are unique on each side, so the condition cannot bind to
-            # the wrong copy of this self-join.
-            jumped = _cut(jumped.join(hop.hint("shuffle_hash"), F.col("label") == F.col("_via"), "left")
-                          .select(node, "_old",
-                                  F.least("label", F.coalesce("_via_label", "label")).alias("label")))
-        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped.select(node, "label")
-        if changed == 0:
-            everyone = nodes.select(node).distinct()
-            return (everyone.join(labels, node, "left")
-                    .select(node, F.coalesce("label", F.col(node)).alias("component")))
+        large = _cut(_large_star(current))
+        small = _cut(_small_star(large))
+        same = (small.exceptAll(current).limit(1).count() == 0
+                and current.exceptAll(small).limit(1).count() == 0)
+        current = small
+        if same:
+            return current
     raise RuntimeError(f"components did not converge in {max_iterations} rounds")
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return (edges.select(F.col("_a").alias("_u"), F.col("_b").alias("_v"))
+            .unionByName(edges.select(F.col("_b").alias("_u"), F.col("_a").alias("_v"))))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    # Every neighbour larger than u is linked to the smallest of u's
+    # neighbourhood (u included).
+    adj = _both_ways(edges)
+    low = adj.groupBy("_u").agg(F.least(F.min("_v"), F.col("_u")).alias("_m"))
+    return (adj.where(F.col("_v") > F.col("_u"))
+            .join(low.hint("shuffle_hash"), "_u")
+            .select(F.col("_v").alias("_a"), F.col("_m").alias("_b")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    # u and its smaller neighbours are all linked to the smallest of them.
+    low = edges.groupBy("_a").agg(F.min("_b").alias("_m"))
+    linked = edges.join(low.hint("shuffle_hash"), "_a")
+    to_centre = linked.where(F.col("_b") != F.col("_m")).select(
+        F.col("_b").alias("_a"), F.col("_m").alias("_b"))
+    self_link = low.select("_a", F.col("_m").alias("_b"))
+    return to_centre.unionByName(self_link).distinct()
+
+
 def min_hops(edges: DataFrame, src: str = "src", dst: str = "dst",
              max_hops: int = 10_000) -> DataFrame:
     """Shortest path length between every ordered pair of distinct nodes.
