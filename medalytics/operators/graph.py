@@ -84,8 +84,10 @@ def edge_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
     for _ in range(max_iterations):
         large = _cut(_large_star(current))
         small = _cut(_small_star(large))
-        same = (small.exceptAll(current).limit(1).count() == 0
-                and current.exceptAll(small).limit(1).count() == 0)
+        # Both edge sets are distinct, so equal sizes and no new edge mean
+        # they are equal; the counts come from the written files.
+        same = (small.count() == current.count()
+                and small.join(current, ["_a", "_b"], "left_anti").limit(1).count() == 0)
         current = small
         if same:
             return current
