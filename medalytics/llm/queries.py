@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalytics.llm import toxicity
+from medalytics.llm import packing, token_counts, toxicity
+from medalytics.session import new_run_dir
 from medalytics.sources.tables import read_table
 
 
@@ -22,3 +23,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "score",
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, from a fresh ledger."""
+    ledger = token_counts.TokenLedger(spark, new_run_dir(spark, "token-ledger"))
+    ledger.commit("documents", added=token_counts.count_tokens(read_table(spark, data_dir, "documents")))
+    return ledger.totals()
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 1024 tokens."""
+    return packing.pack(packing.cut_documents(read_table(spark, data_dir, "documents")))
