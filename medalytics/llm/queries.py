@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalytics.llm import packing, token_counts, toxicity
+from medalytics.llm import near_duplicates, packing, token_counts, toxicity
 from medalytics.session import new_run_dir
 from medalytics.sources.tables import read_table
 
@@ -35,3 +35,8 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1024 tokens."""
     return packing.pack(packing.cut_documents(read_table(spark, data_dir, "documents")))
+
+
+def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of every document and the one to keep."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
