@@ -12,8 +12,9 @@ are linked when the sets overlap by at least three quarters of their union.
 * Every class is first compared with the leader of a list it shares most
   lists with. What is linked by then needs no further comparison, so a large
   group of near copies is joined by one link each, not by all its pairs.
-* All pairs that share a list and are still apart are then counted, those
-  with enough matches are confirmed on their full shingle sets, and links are
+* Classes that have too few shingles in common with all others drop out. All
+  pairs that share a list and are still apart are then counted, those with
+  enough matches are confirmed on their full shingle sets, and links are
   closed to components.
 
 A pair at the limit agrees in 36 of 48 places on average; fewer than 20 occur
@@ -40,8 +41,8 @@ from medalytics.session import new_run_dir
 
 COORDINATES = 48
 MATCHES = 20
-#: Rounds of comparisons with list leaders before all remaining pairs are counted.
-LEADER_ROUNDS = 2
+#: Steps by which a label follows links to smaller labels.
+JUMPS = 3
 SIMILARITY = 75  # per cent of the union
 
 _rng = np.random.default_rng(75)
@@ -126,29 +127,66 @@ def _confirm(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame
             .where(100 * common >= SIMILARITY * union).select("a", "b"))
 
 
-def _led_pairs(posts: DataFrame, turn: int) -> DataFrame:
+def _led_pairs(posts: DataFrame) -> DataFrame:
     """One pair for each class: itself and the leader it shares most lists with."""
-    order = F.col("rep") if turn == 0 else F.xxhash64("rep", F.lit(turn))
-    leaders = posts.groupBy("key").agg(F.min_by(F.struct("rep", "label"), order).alias("leader"))
-    return (posts.join(leaders, "key").where("label != leader.label")
-            .groupBy("rep", "leader.rep").count().toDF("a", "b", "n")
+    leaders = posts.groupBy("key").agg(F.min("rep").alias("leader"))
+    return (posts.join(leaders, "key").where("rep != leader")
+            .groupBy("rep", "leader").count().toDF("a", "b", "n")
             .groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b")))
 
 
+def _relabel(posts: DataFrame, found: DataFrame) -> DataFrame:
+    """Give classes that links join the same, smaller label."""
+    label = posts.select("rep", "label").distinct()
+    lower = (found.join(label.toDF("a", "label_a"), "a").join(label.toDF("b", "label_b"), "b")
+             .where("label_a != label_b")
+             .groupBy(F.greatest("label_a", "label_b").alias("label"))
+             .agg(F.min(F.least("label_a", "label_b")).alias("low")))
+    lower = _saved(lower, "merges")
+    for _ in range(JUMPS):
+        lower = lower.join(lower.toDF("low", "lower"), "low", "left").select(
+            "label", F.coalesce("lower", "low").alias("low"))
+    return posts.join(lower, "label", "left").select("key", "rep", F.coalesce("low", "label").alias("label"))
+
+
+def _mixed_lists(posts: DataFrame) -> DataFrame:
+    """(key, largest): lists that hold several labels, and the one most classes have."""
+    return (posts.groupBy("key", "label").agg(F.count(F.lit(1)).alias("own")).groupBy("key")
+            .agg(F.max_by("label", F.struct("own", "label")).alias("largest"), F.count(F.lit(1)).alias("labels"))
+            .where("labels > 1").select("key", "largest"))
+
+
+def _linkable(posts: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Postings in mixed lists of classes that can have a partner at all.
+
+    A link needs three quarters of a set in the other one, so a class with
+    fewer shingles that any other class has is compared no further. This keeps
+    heavily edited copies of a much-copied text from being paired with each copy.
+    """
+    mixed = _saved(posts.join(_mixed_lists(posts).select("key"), "key"), "mixed")
+    shingles = sets.join(mixed.select("rep").distinct(), "rep").select("rep", F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").count().where("count > 1").select("shingle")
+    found = shingles.join(common, "shingle").groupBy("rep").agg(F.count(F.lit(1)).alias("common"))
+    able = found.join(classes.select("rep", "n_shingles"), "rep").where(100 * F.col("common") >= SIMILARITY * F.col("n_shingles"))
+    return mixed.join(able, "rep").select("key", "rep", "label", "common", "n_shingles")
+
+
 def _open_pairs(posts: DataFrame) -> DataFrame:
     """All pairs that share a list but no label yet.
 
     In each list only the classes outside its largest label are paired with
     the others, so the list of a large, already linked group stays linear.
     """
-    labels = posts.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
-    largest = labels.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("largest"),
-                                        F.count(F.lit(1)).alias("labels")).where("labels > 1")
-    mixed = posts.join(largest.select("key", "largest"), "key")
-    few = mixed.where("label != largest").select("key", F.col("rep").alias("x"), F.col("label").alias("x_label"))
-    return (few.join(mixed.select("key", F.col("rep").alias("y"), F.col("label").alias("y_label")), "key")
-            .where("x_label != y_label")
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    mixed = posts.join(_mixed_lists(posts), "key")
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("key", *(F.col(c).alias(f"{c}_{name}") for c in ("rep", "label", "common", "n_shingles")))
+
+    # Two sets share at most what the one with fewer common shingles has.
+    most = F.least("common_x", "common_y")
+    return (side(mixed.where("label != largest"), "x").join(side(mixed, "y"), "key")
+            .where("label_x != label_y")
+            .where(100 * most >= SIMILARITY * (F.col("n_shingles_x") + F.col("n_shingles_y") - most))
+            .select(F.least("rep_x", "rep_y").alias("a"), F.greatest("rep_x", "rep_y").alias("b")).distinct())
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -167,21 +205,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                   .join(wanted, docs["doc_id"] == wanted["rep"], "left_semi")
                   .mapInArrow(_sets, "rep long, shingles array<long>").dropDuplicates(["rep"]), "sets")
     posts = posts.withColumn("label", F.col("rep"))
-    links = []
-    for turn in range(LEADER_ROUNDS):
-        found = _saved(_confirm(_led_pairs(posts, turn), classes, sets), "links")
-        links.append(found)
-        # Each label takes the smallest label that a link joins it with.
-        label = posts.select("rep", "label").distinct()
-        a, b = label.toDF("a", "label_a"), label.toDF("b", "label_b")
-        joined = found.join(a, "a").join(b, "b").where("label_a != label_b").select(
-            F.greatest("label_a", "label_b").alias("label"), F.least("label_a", "label_b").alias("low"))
-        posts = _saved(posts.join(joined.groupBy("label").agg(F.min("low").alias("low")), "label", "left")
-                       .select("key", "rep", F.coalesce("low", "label").alias("label")), "labels")
-    links.append(_confirm(_open_pairs(posts), classes, sets))
-    edges = links[0]
-    for more in links[1:]:
-        edges = edges.unionByName(more)
+    led = _saved(_confirm(_led_pairs(posts), classes, sets), "links")
+    posts = _saved(_linkable(_saved(_relabel(posts, led), "labels"), classes, sets), "open")
+    edges = led.unionByName(_confirm(_open_pairs(posts), classes, sets))
     groups = edge_components(edges.select(F.greatest("a", "b").alias("_a"), F.least("a", "b").alias("_b")))
     of_class = (classes.join(groups, classes["rep"] == groups["_a"], "left")
                 .select(*key, F.coalesce("_b", "rep").alias("component_id")))
