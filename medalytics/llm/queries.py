@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalytics.llm import near_duplicates, packing, token_counts, toxicity
+from medalytics.llm import near_duplicates, packing, quality, secret_scan, token_counts, toxicity, web_archive
 from medalytics.session import new_run_dir
 from medalytics.sources.tables import read_table
 
@@ -40,3 +40,21 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of every document and the one to keep."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, by rules and by character models."""
+    docs = read_table(spark, data_dir, "documents")
+    return secret_scan.scan_secrets(docs, secret_scan.fit_ratio(docs))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from the web archive that this job writes."""
+    pages = read_table(spark, data_dir, "pages")
+    return web_archive.read_archive(web_archive.write_archive(pages, web_archive.archive_folder(spark)))
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts and the verdict to keep or drop every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality.judge_quality(docs, quality.fit_lines(docs, read_table(spark, data_dir, "labels")))
