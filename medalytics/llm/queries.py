@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalytics.llm import near_duplicates, packing, quality, secret_scan, token_counts, toxicity, web_archive
+from medalytics.llm import language_model, near_duplicates, packing, quality, secret_scan, token_counts, toxicity, web_archive
 from medalytics.session import new_run_dir
 from medalytics.sources.tables import read_table
 
@@ -58,3 +58,12 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and the verdict to keep or drop every document."""
     docs = read_table(spark, data_dir, "documents")
     return quality.judge_quality(docs, quality.fit_lines(docs, read_table(spark, data_dir, "labels")))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document, learned from nine of ten folds."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language_model.fit_pairs(docs.where(_fold(10) != 0))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
