@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalytics.llm import language_model, near_duplicates, packing, quality, secret_scan, token_counts, toxicity, web_archive
+from medalytics.llm import decontamination, language_model, near_duplicates, packing, quality, secret_scan, token_counts, toxicity, web_archive
 from medalytics.session import new_run_dir
 from medalytics.sources.tables import read_table
 
@@ -67,3 +67,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score_texts(docs, model).select(
         "doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in the documents, as they are or reworded."""
+    docs = read_table(spark, data_dir, "documents")
+    blocks = decontamination.prepare_items(docs, read_table(spark, data_dir, "benchmark"))
+    return decontamination.find_items(docs, blocks)
