@@ -35,8 +35,9 @@ RANK, BLOCK_ITEMS = 256, 250
 #: Documents on which a decomposition is fitted, on average at most.
 FITTED_DOCS = 4_000
 FIT_TASKS = 8
-#: Words in more than this share of the documents have no weight.
-COMMON_WORD = 0.1
+#: Only so many words of an item have weight, its rarest in the corpus. They are
+#: chosen by rank, so an item that many documents copy keeps words to be found by.
+WEIGHED_WORDS = 7
 MIN_COSINE = 0.4
 #: Share of an item's words in the common subsequence: enough alone, and with its telling words.
 MIN_COMMON, MIN_REWORDED = 0.7, 0.5
@@ -79,7 +80,7 @@ def word_weights(docs: DataFrame, known: np.ndarray) -> np.ndarray:
     counts = dict(sums.collect())  # one row per known word
     total = counts.pop(-1, 0)
     seen = np.array([counts.get(i, 0) for i in range(len(known))], float)
-    return np.where(seen > max(COMMON_WORD * total, 1), 0, np.log((total + 2) / (seen + 1)))
+    return np.log((total + 2) / (seen + 1))
 
 
 def _passages(w: T.Words, hit: np.ndarray, at: np.ndarray, rows: np.ndarray):
@@ -146,19 +147,22 @@ def _prepare_block(docs: DataFrame, sample: DataFrame, rows: list) -> Items | No
     if not len(w.hash):
         return None
     known = np.unique(w.hash)
-    weights = word_weights(docs, known)
+    rarity = word_weights(docs, known)
+    cuts = np.searchsorted(w.doc, np.arange(len(rows) + 1))
+    places = [np.unique(np.searchsorted(known, w.hash[a:b])) for a, b in zip(cuts, cuts[1:])]
+    rarest = [at[np.argsort(-rarity[at], kind="stable")] for at in places]
+    weights = np.zeros(len(known))
+    for at in rarest:
+        weights[at[:WEIGHED_WORDS]] = rarity[at[:WEIGHED_WORDS]]
     texts = docs.sparkSession.createDataFrame([(r["text"],) for r in rows], "text string")
     basis = fit_basis(sample.unionByName(texts), known, weights) * weights[:, None].astype(np.float32)
-    cuts = np.searchsorted(w.doc, np.arange(len(rows) + 1))
     ids, words, telling, vectors = [], [], [], []
-    for r, a, b in zip(rows, cuts, cuts[1:]):
+    for r, a, b, at in zip(rows, cuts, cuts[1:], rarest):
         if b > a:
-            at = np.searchsorted(known, w.hash[a:b])
             ids.append(r["item_id"])
             words.append(w.hash[a:b])
-            vectors.append(basis[at].sum(axis=0))
-            most = np.unique(at)[np.argsort(-weights[np.unique(at)], kind="stable")][:TELLING_WORDS]
-            telling.append(set(known[most].tolist()))
+            vectors.append(basis[np.searchsorted(known, w.hash[a:b])].sum(axis=0))
+            telling.append(set(known[at[:TELLING_WORDS]].tolist()))
     return Items(ids, words, telling, _unit(np.stack(vectors)), known, basis)
 
 
