@@ -15,22 +15,17 @@ word. Without training texts all tokens have that one probability.
 
 from __future__ import annotations
 
-import io
-import os
-import tempfile
-import uuid
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyarrow.fs import FileSystem, LocalFileSystem, copy_files
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medalytics.llm import text as T
+from medalytics.llm.arrays import ROWS, add_up, by_shard, mapped_array, packed, save_array, shard_of
 from medalytics.session import new_run_dir
 
 START, END = np.uint64(1), np.uint64(2)
@@ -38,7 +33,6 @@ START, END = np.uint64(1), np.uint64(2)
 SHARD_BYTES = 16_000_000
 #: Pairs that a task gathers before it counts and sends them.
 BUFFERED_PAIRS = 2_000_000
-ROWS = "shard int, kind string, blob binary"
 
 
 class PairModel(NamedTuple):
@@ -67,36 +61,10 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.insert(w.doc, ends, np.arange(n)), before, word
 
 
-def _shard(h: np.ndarray, shards: int) -> np.ndarray:
-    """Shards are ranges of hashes, so sorted hashes have sorted shards."""
-    return ((h >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-
-
 def _pair_key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return T.mix(a + T.mix(b))
 
 
-def _add_up(keys: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Sort by the keys, first one foremost, and add the counts of equal ones."""
-    order = np.lexsort(keys[::-1])
-    keys = [k[order] for k in keys]
-    new = np.ones(len(order), bool)
-    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
-    at = np.flatnonzero(new)
-    return [k[at] for k in keys], np.add.reduceat(counts[order], at) if len(at) else counts[:0]
-
-
-def _packed(kind: str, shards: int, keys: list[np.ndarray], counts: np.ndarray) -> pa.RecordBatch:
-    """One row per shard with the compressed columns of its part."""
-    cuts = np.searchsorted(_shard(keys[0], shards), np.arange(shards + 1))
-    filled = np.flatnonzero(np.diff(cuts))
-    packer = zstandard.ZstdCompressor(level=1)
-    blobs = [packer.compress(b"".join([*(k[cuts[i]:cuts[i + 1]].tobytes() for k in keys),
-                                       counts[cuts[i]:cuts[i + 1]].astype("<i8").tobytes()])) for i in filled]
-    return pa.record_batch({"shard": pa.array(filled, pa.int32()), "kind": pa.array([kind] * len(filled), pa.string()),
-                            "blob": pa.array(blobs, pa.binary())})
-
-
 def _note(kind: str, value: bytes) -> pa.RecordBatch:
     return pa.record_batch({"shard": pa.array([-1], pa.int32()), "kind": [kind], "blob": pa.array([value], pa.binary())})
 
@@ -109,43 +77,11 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.
         size += len(word)
         if size >= BUFFERED_PAIRS:
             keys = [np.concatenate(x) for x in zip(*held)]
-            yield _packed("pairs", shards, *_add_up(keys, np.ones(size, np.int64)))
+            yield packed("pairs", shards, *add_up(keys, np.ones(size, np.int64)))
             held, size = [], 0
     if held:
         keys = [np.concatenate(x) for x in zip(*held)]
-        yield _packed("pairs", shards, *_add_up(keys, np.ones(size, np.int64)))
-
-
-def _by_shard(batches: Iterator[pa.RecordBatch], columns: int):
-    """(shard, its columns) one after another; rows of shard -1 pass as they are."""
-    current, parts = None, []
-
-    def joined():
-        return [np.concatenate([p[i] for p in parts]) for i in range(columns)]
-
-    for batch in batches:
-        for shard, kind, blob in zip(*(batch.column(c).to_pylist() for c in ("shard", "kind", "blob"))):
-            if shard < 0:
-                yield None, (kind, blob)
-                continue
-            if shard != current and parts:
-                yield current, joined()
-                parts = []
-            current = shard
-            parts.append(np.frombuffer(zstandard.ZstdDecompressor().decompress(blob), np.uint64).reshape(columns, -1))
-    if parts:
-        yield current, joined()
-
-
-def _save(folder: str, array: np.ndarray) -> str:
-    name = f"{uuid.uuid4().hex}.npy"
-    files, path = FileSystem.from_uri(folder)
-    files.create_dir(path, recursive=True)
-    data = io.BytesIO()
-    np.save(data, array)
-    with files.open_output_stream(f"{path}/{name}", compression=None) as out:
-        out.write(data.getbuffer())
-    return f"{folder}/{name}"
+        yield packed("pairs", shards, *add_up(keys, np.ones(size, np.int64)))
 
 
 def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
@@ -153,28 +89,28 @@ def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
 
 
 def _write_pairs(batches: Iterator[pa.RecordBatch], folder: str, shards: int) -> Iterator[pa.RecordBatch]:
-    for shard, columns in _by_shard(batches, 3):
-        (first, second), counts = _add_up([columns[0], columns[1]], columns[2].astype(np.int64))
+    for shard, columns in by_shard(batches, 3):
+        (first, second), counts = add_up([columns[0], columns[1]], columns[2].astype(np.int64))
         at = np.flatnonzero(np.concatenate([[True], first[1:] != first[:-1]]))
         table = np.stack([first[at].astype(np.uint64), *(np.add.reduceat(x, at).astype(np.uint64) for x in (
             counts, (counts == 1).astype(np.int64), (counts == 2).astype(np.int64), (counts > 2).astype(np.int64)))])
         key = _pair_key(first, second)
         order = np.argsort(key)
-        files = [_save(folder, key[order]), _save(folder, counts[order].astype(np.uint32)), _save(folder, table)]
+        files = [save_array(folder, key[order]), save_array(folder, counts[order].astype(np.uint32)), save_array(folder, table)]
         stats = [*_counts_of_counts(counts), counts.sum(), len(at), len(counts)]
         yield _note("pairs", ("\t".join([str(shard), *files, *map(str, stats)])).encode())
-        (words,), seen = _add_up([second], np.ones(len(second), np.int64))
-        yield _packed("seconds", shards, [words], seen)
+        (words,), seen = add_up([second], np.ones(len(second), np.int64))
+        yield packed("seconds", shards, [words], seen)
 
 
 def _write_seconds(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    for shard, columns in _by_shard(batches, 2):
+    for shard, columns in by_shard(batches, 2):
         if shard is None:
             yield _note(*columns)
             continue
-        (words,), seen = _add_up([columns[0]], columns[1].astype(np.int64))
+        (words,), seen = add_up([columns[0]], columns[1].astype(np.int64))
         stats = [*_counts_of_counts(seen), (seen == 1).sum(), (seen == 2).sum(), (seen > 2).sum()]
-        name = _save(folder, np.stack([words, seen.astype(np.uint64)]))
+        name = save_array(folder, np.stack([words, seen.astype(np.uint64)]))
         yield _note("seconds", ("\t".join([str(shard), name, *map(str, stats)])).encode())
 
 
@@ -217,17 +153,6 @@ def fit_pairs(docs: DataFrame) -> PairModel:
                      float(low_discounts @ low[4:]) / kinds if kinds else 1.0, tokens, words, kinds)
 
 
-@lru_cache(None)
-def _mapped(name: str) -> np.ndarray:
-    """An array file mapped into memory; one in a remote store is fetched once per worker."""
-    files, path = FileSystem.from_uri(name)
-    if not isinstance(files, LocalFileSystem):
-        local = os.path.join(tempfile.mkdtemp(prefix="language-model-"), "array.npy")
-        copy_files(name, local)
-        path = local
-    return np.load(path, mmap_mode="r")
-
-
 def _look_up(shard: np.ndarray, keys: np.ndarray, names: list[str], columns: int) -> np.ndarray:
     """Values of each key, zeros where a shard lacks it."""
     found = np.zeros((columns, len(keys)))
@@ -237,7 +162,7 @@ def _look_up(shard: np.ndarray, keys: np.ndarray, names: list[str], columns: int
         if not names[i]:
             continue
         own = order[cuts[i]:cuts[i + 1]]
-        parts = [_mapped(n) for n in names[i].split("\t")]
+        parts = [mapped_array(n) for n in names[i].split("\t")]
         known, values = (parts[0], [parts[1]]) if len(parts) == 2 else (parts[0][0], parts[0][1:])
         at = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
         hit = known[at] == keys[own]
@@ -256,7 +181,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: PairModel) -> Iterator[pa.R
         doc, before, word = _tokens(batch)
         words, at = np.unique(np.concatenate([before, word]), return_inverse=True)
         at_before, at_word = at[:len(word)], at[len(word):]
-        home = _shard(words, shards)
+        home = shard_of(words, shards)
         total, one, two, more = _look_up(home, words, model.firsts, 4)
         seen = _look_up(home, words, model.seconds, 1)[0]
         pair = at_before * len(words) + at_word

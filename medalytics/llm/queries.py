@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalytics.llm import decontamination, language_model, near_duplicates, packing, quality, secret_scan, token_counts, toxicity, web_archive
+from medalytics.llm import decontamination, language_model, near_duplicates, packing, quality, repeated_passages, secret_scan, token_counts, toxicity, web_archive
 from medalytics.session import new_run_dir
 from medalytics.sources.tables import read_table
 
@@ -74,3 +74,8 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     blocks = decontamination.prepare_items(docs, read_table(spark, data_dir, "benchmark"))
     return decontamination.find_items(docs, blocks)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 100-byte passages that also stand earlier in the corpus."""
+    return repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
