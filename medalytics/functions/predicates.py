@@ -6,15 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def out_of_scope(min_year: int, sport_like: str) -> Column:
-    """True for rows of an early edition or a sport matching the pattern.
-
-    SQL three-valued logic applies: with a null year the row is out of scope
-    only if the sport matches, and with a null sport only if the year is early.
-    """
-    return (F.col("year") < F.lit(min_year)) | F.col("sport").like(sport_like)
-
-
 def all_present(columns: list[str]) -> Column:
     """True where none of the columns is null."""
     cond = F.lit(True)

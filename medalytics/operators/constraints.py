@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medalytics.functions.predicates import trimmed_length
-from medalytics.operators.sizing import broadcast_if_small
 
 
 class ConstraintViolation(RuntimeError):
@@ -66,11 +65,11 @@ def key_violations(df: DataFrame, key: list[str]) -> DataFrame:
 def orphans(child: DataFrame, parent: DataFrame, on: list[str]) -> DataFrame:
     """Child rows whose non-null key has no parent row; null keys pass.
 
-    The parent's distinct keys are broadcast when they fit the size check;
-    otherwise the anti-join shuffles both sides on the key.
+    A small parent is broadcast by Spark; otherwise the anti-join shuffles
+    both sides on the key.
     """
     keys = parent.select(*on).where(_none_null(on)).distinct()
-    return child.where(_none_null(on)).join(broadcast_if_small(keys), on, "left_anti")
+    return child.where(_none_null(on)).join(keys, on, "left_anti")
 
 
 def _none_null(columns: list[str]) -> Column:

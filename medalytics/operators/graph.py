@@ -30,24 +30,8 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def compact_key(df: DataFrame, column: str) -> DataFrame:
-    """Replace a wide key column by a 64-bit hash when that keeps keys apart.
-
-    Distinct keys and distinct hashes are counted in one aggregate; if any
-    two keys share a hash the original column is kept, so the result is
-    always exact.
-    """
-    hashed = df.withColumn("_hash", F.xxhash64(F.col(column)))
-    counts = (hashed.select(column, "_hash").distinct()
-              .agg(F.count(F.lit(1)).alias("keys"), F.count_distinct("_hash").alias("hashes"))
-              .first())
-    if counts["keys"] == counts["hashes"]:
-        return hashed.drop(column).withColumnRenamed("_hash", column)
-    return df
-
-
 def group_components(nodes: DataFrame, memberships: DataFrame, node: str,
-                     group: str, max_iterations: int = 200) -> DataFrame:
+                     group: str) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``nodes`` lists every node (one column ``node``); ``memberships`` holds
@@ -58,19 +42,18 @@ def group_components(nodes: DataFrame, memberships: DataFrame, node: str,
     ``edge_components``. Nodes without links keep their own value. Returns
     (node, component).
     """
-    member_sets = compact_key(
-        memberships.select(node, group).where(F.col(group).isNotNull()).distinct(), group)
+    member_sets = memberships.select(node, group).where(F.col(group).isNotNull()).distinct()
     smallest = member_sets.groupBy(group).agg(F.min(node).alias("_center"))
     edges = (member_sets.join(smallest.hint("shuffle_hash"), group)
              .where(F.col(node) != F.col("_center"))
              .select(F.col(node).alias("_a"), F.col("_center").alias("_b")).distinct())
-    labels = edge_components(edges, max_iterations)
+    labels = edge_components(edges)
     everyone = nodes.select(node).distinct()
     return (everyone.join(labels, everyone[node] == labels["_a"], "left")
             .select(node, F.coalesce("_b", F.col(node)).alias("component")))
 
 
-def edge_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+def edge_components(edges: DataFrame) -> DataFrame:
     """(node, smallest node of its component) for nodes of undirected edges.
 
     ``edges`` has columns ``_a`` > ``_b``. Alternating large-star and
@@ -81,7 +64,7 @@ def edge_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
     columns ``_a`` (every non-centre node) and ``_b`` (its centre).
     """
     current = _cut(edges.where(F.col("_a") > F.col("_b")).distinct())
-    for _ in range(max_iterations):
+    while True:
         large = _cut(_large_star(current))
         small = _cut(_small_star(large))
         # Both edge sets are distinct, so equal sizes and no new edge mean
@@ -91,7 +74,6 @@ def edge_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
         current = small
         if same:
             return current
-    raise RuntimeError(f"components did not converge in {max_iterations} rounds")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -119,8 +101,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_centre.unionByName(self_link).distinct()
 
 
-def min_hops(edges: DataFrame, src: str = "src", dst: str = "dst",
-             max_hops: int = 10_000) -> DataFrame:
+def min_hops(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Shortest path length between every ordered pair of distinct nodes.
 
     ``edges`` holds directed (src, dst) links. Breadth-first: the frontier
@@ -132,7 +113,7 @@ def min_hops(edges: DataFrame, src: str = "src", dst: str = "dst",
     reached = _cut(links.withColumn("hops", F.lit(1)))
     frontier = reached
     k = 1
-    while k < max_hops:
+    while True:
         k += 1
         step = links.select(F.col("_s").alias("_m"), F.col("_d").alias("_n"))
         extended = (frontier.join(step, frontier["_d"] == step["_m"])

@@ -49,6 +49,15 @@ REPORTS: dict[str, Report] = {
     "best_athlete_per_noc": lambda s, r, c, l: country.best_athlete_per_noc(s),
     "last_gold_year_per_noc_sport": lambda s, r, c, l: country.last_gold_year_per_noc_sport(s),
     "oldest_gold_medallist_per_noc": lambda s, r, c, l: country.oldest_gold_medallist_per_noc(s),
+    "medal_streaks": lambda s, r, c, l: rankings.medal_streaks(s),
+    "arrival_count": lambda s, r, c, l: transfers.arrival_count(s),
+    "departure_count": lambda s, r, c, l: transfers.departure_count(s),
+    "arrival_golds_per_team_pair": lambda s, r, c, l: transfers.arrival_golds(s, per_team_pair=True),
+    "departure_medals_per_team_pair": lambda s, r, c, l: transfers.departure_medals(s, per_team_pair=True),
+    "transfer_reachability": lambda s, r, c, l: transfers.transfer_reachability(s),
+    "teammate_components": lambda s, r, c, l: analytics.teammate_components(s),
+    "probable_duplicate_athletes": lambda s, r, c, l: analytics.probable_duplicate_athletes(s),
+    "medal_likelihood": lambda s, r, c, l: learning.medal_likelihood(s),
     "arrivals": lambda s, r, c, l: transfers.arrivals(s),
     "departures": lambda s, r, c, l: transfers.departures(s),
     "arrival_golds": lambda s, r, c, l: transfers.arrival_golds(s),

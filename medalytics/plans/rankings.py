@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from medalytics.operators.ranking import rank_by_scores
-from medalytics.operators.sizing import broadcast_if_small
 from medalytics.plans.scope import CLEANED_CTE, STARTS_CTE
 from medalytics.schema import MEDALS
 
@@ -227,7 +226,7 @@ def medal_streaks(starts_df: DataFrame) -> DataFrame:
         "_edition", F.row_number().over(Window.partitionBy("season").orderBy("year")))
     won = (starts_df.where(F.col("medal").isin(MEDALS))
            .select("noc", "event", "year", "season").distinct()
-           .join(broadcast_if_small(numbered), ["year", "season"]))
+           .join(numbered, ["year", "season"]))
     order = Window.partitionBy("noc", "event", "season").orderBy("_edition")
     runs = (won.withColumn("_island", F.col("_edition") - F.row_number().over(order))
             .groupBy("noc", "event", "season", "_island")

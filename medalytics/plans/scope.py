@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medalytics.functions.predicates import all_present, out_of_scope
-from medalytics.operators.sizing import broadcast_if_small
+from medalytics.functions.predicates import all_present
 from medalytics.schema import (ENTRY_KEY, MIN_YEAR, OUT_OF_SCOPE_SPORT,
                                RECODE_NOC, RECODE_REGION, START_COLUMNS)
 
@@ -24,7 +23,8 @@ def drop_out_of_scope(results: DataFrame, min_year: int = MIN_YEAR,
     A row whose test is unknown (null year or sport) stays; this is a filter
     only, so it fuses with the scan and pushes ``year`` into Parquet.
     """
-    return results.where(~F.coalesce(out_of_scope(min_year, sport_like), F.lit(False)))
+    return results.where((F.col("year").isNull() | (F.col("year") >= min_year))
+                         & (F.col("sport").isNull() | ~F.col("sport").like(sport_like)))
 
 
 def recode_noc(lookup: DataFrame, region: str = RECODE_REGION,
@@ -38,8 +38,8 @@ def recode_noc(lookup: DataFrame, region: str = RECODE_REGION,
 
 
 def lookup_codes(lookup: DataFrame) -> DataFrame:
-    """Distinct codes of a lookup, sized for a broadcast when small."""
-    return broadcast_if_small(lookup.select("noc").where(F.col("noc").isNotNull()).distinct())
+    """Distinct codes of a lookup."""
+    return lookup.select("noc").where(F.col("noc").isNotNull()).distinct()
 
 
 def starts(results: DataFrame, repaired_lookup: DataFrame,
@@ -47,12 +47,12 @@ def starts(results: DataFrame, repaired_lookup: DataFrame,
     """Distinct in-scope starts with a full key and a known committee.
 
     Plan: the scope and null filters run in the scan stage; the semi-join to
-    the (size-checked, broadcast) lookup drops unknown codes before the one
+    the lookup, which Spark broadcasts while it is small, drops unknown codes before the one
     shuffle, the distinct over the 14 start columns. That shuffle hashes the
     whole row, so a committee holding a large share of rows does not skew it.
     """
     keyed = (results
-             .where(F.coalesce(~out_of_scope(min_year, sport_like), F.lit(False)))
+             .where((F.col("year") >= min_year) & ~F.col("sport").like(sport_like))
              .where(all_present(["id"] + ENTRY_KEY)))
     known = keyed.join(lookup_codes(repaired_lookup), "noc", "left_semi")
     return known.select(*START_COLUMNS).distinct()
@@ -61,10 +61,10 @@ def starts(results: DataFrame, repaired_lookup: DataFrame,
 def with_region(starts_df: DataFrame, repaired_lookup: DataFrame) -> DataFrame:
     """Attach each start's region through its committee code.
 
-    The lookup is a fixed-size dimension (one row per code), so it is
-    broadcast behind a size check and the fact rows never shuffle for it.
+    The lookup is a fixed-size dimension (one row per code), so Spark
+    broadcasts it and the fact rows never shuffle for it.
     """
-    regions = broadcast_if_small(repaired_lookup.select("noc", "region").dropDuplicates(["noc"]))
+    regions = repaired_lookup.select("noc", "region").dropDuplicates(["noc"])
     return starts_df.join(regions, "noc", "inner")
 
 

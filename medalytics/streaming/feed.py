@@ -78,10 +78,9 @@ def valid_awards(messages: DataFrame) -> DataFrame:
 
 
 def quarantined(messages: DataFrame) -> DataFrame:
-    """Awards with a null committee or a medal word outside the allowed set."""
-    return messages.where((F.col("action") == "award")
-                          & (F.col("noc").isNull() | ~F.coalesce(F.col("medal").isin(MEDALS),
-                                                                 F.lit(False))))
+    """Messages with a null committee or a medal word outside the allowed set."""
+    return messages.where(F.col("noc").isNull()
+                          | ~F.coalesce(F.col("medal").isin(MEDALS), F.lit(False)))
 
 
 def medal_table(messages: DataFrame) -> DataFrame:
@@ -113,16 +112,15 @@ def late_messages(arrivals: DataFrame, seen_before: F.Column | None = None) -> D
 
     ``max_seen_ts`` is the largest event time among arrivals with a strictly
     smaller received time. It is a prefix maximum in arrival order, computed
-    without a single global window: rows are range-partitioned by arrival
-    time, each partition's maximum is combined into an exclusive carry over
-    the (few) partition summaries, and the within-partition running maximum
-    is taken with a range frame so equal arrival times never see each
-    other. ``seen_before`` adds the maximum carried from earlier batches.
+    without a single global window: the maximum of each minute of arrivals is
+    carried on over the minutes, of which there are few, and the running
+    maximum inside a minute is taken with a range frame, so that equal arrival
+    times never see each other. ``seen_before`` adds the maximum carried from
+    earlier batches.
     """
-    ordered = (arrivals.repartitionByRange("received_ts")
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_t", F.unix_micros("received_ts")))
-    summary = (ordered.groupBy("_part").agg(F.max("event_ts").alias("_pmax")))
+    ordered = (arrivals.withColumn("_t", F.unix_micros("received_ts"))
+               .withColumn("_part", F.floor(F.col("_t") / 60_000_000)))
+    summary = ordered.groupBy("_part").agg(F.max("event_ts").alias("_pmax"))
     earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select("_part", F.max("_pmax").over(earlier_parts).alias("_carry"))
     within = (Window.partitionBy("_part").orderBy("_t")
@@ -131,7 +129,7 @@ def late_messages(arrivals: DataFrame, seen_before: F.Column | None = None) -> D
     seen = F.greatest(F.col("_local"), F.col("_carry"))
     if seen_before is not None:
         seen = F.greatest(seen, seen_before)
-    flagged = (local.join(F.broadcast(carry), "_part", "left")
+    flagged = (local.join(carry, "_part", "left")
                .withColumn("max_seen_ts", seen))
     return (flagged.where(F.col("event_ts") < F.col("max_seen_ts") - F.expr(LATE_AFTER))
             .select("feed_id", "event_ts", "received_ts", "max_seen_ts"))

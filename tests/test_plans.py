@@ -44,7 +44,7 @@ def test_no_cartesian_products_or_row_udfs(spark, small_dir, name):
 
 def test_scope_filter_reaches_the_scan(spark, small_dir):
     text = plan(jobs.participations_by_region(spark, small_dir))
-    assert "GreaterThanOrEqual(year,1920)" in text or "IsNotNull(year)" in text
+    assert "GreaterThanOrEqual(year,1920)" in text
     assert "BroadcastHashJoin" in text
 
 
