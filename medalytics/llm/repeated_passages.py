@@ -6,9 +6,10 @@ earlier in the corpus, in a smaller document or further up in the same one.
 Every such string holds an anchor, the run of ``GRAM`` bytes with the smallest
 hash in it, and equal strings have equal anchors. Anchors are counted first; a
 string whose anchor occurs once cannot repeat. The text around the others is
-gathered by anchor. Each shard of it gets a suffix array by induced sorting
-and its permuted common prefixes, which show all strings that are equal over
-their full length and which of them comes first.
+gathered by anchor, once for each different piece: a later copy of a whole
+piece repeats from end to end. Each shard of it gets a suffix array by induced
+sorting and its permuted common prefixes, which show all strings that are equal
+over their full length and which of them comes first.
 
 Texts are UTF-8 bytes; a null text is empty. Matches never cross documents.
 Rows with a null id are neither searched nor changed. Rows that repeat an id
@@ -35,7 +36,9 @@ GRAM = 32
 SHARD_BYTES = 32_000_000
 #: Text sorted at once; only a single anchor's text can be longer.
 SORTED_BYTES = 1_500_000
-PIECES = "anchor long, doc_id long, start long, piece binary"
+#: Pieces that a task remembers to recognise their copies.
+KNOWN_PIECES = 500_000
+PIECES = "anchor long, doc_id long, start long, end long, piece binary"
 
 
 # --- suffix arrays -------------------------------------------------------------------
@@ -59,7 +62,8 @@ def _induce(order: np.ndarray, s: np.ndarray, wanted: np.ndarray, free: np.ndarr
             at, size = end, size * 2
             continue
         char = s[left]
-        by_char = np.argsort(char, kind="stable")
+        # Sorting is fastest on the narrowest type.
+        by_char = np.argsort(char.astype(np.uint16) if len(free) < 65536 else char, kind="stable")
         ordered = char[by_char]
         first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         counts = np.diff(np.append(first, len(ordered)))
@@ -72,7 +76,7 @@ def _induce(order: np.ndarray, s: np.ndarray, wanted: np.ndarray, free: np.ndarr
             own = source < stop - at
             left, char, place = left[own], char[own], place[own]
         order[place] = left
-        free += step * np.bincount(char, minlength=len(free))
+        np.add.at(free, char, step)
         size = max(256, 2 * (stop - at))
         at = stop
 
@@ -232,6 +236,8 @@ def _write_repeated(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], files: list[str]) -> Iterator[pa.RecordBatch]:
+    """Text around repeated anchors; a copy of a piece that the task met before goes without it."""
+    known_pieces: dict[bytes, tuple[int, int]] = {}
     for batch in T.slices(batches):
         data, offsets = T.flat(batch.column("text"))
         _, least, start = _anchors(data, offsets)
@@ -245,36 +251,64 @@ def _pieces(batches: Iterator[pa.RecordBatch], files: list[str]) -> Iterator[pa.
                 own, known = np.flatnonzero(shard == i), mapped_array(files[i])
                 if len(known):
                     often[own] = known[np.minimum(np.searchsorted(known, key[own]), len(known) - 1)] == key[own]
-        first, last, key = first[often], last[often], key[often]
+        first, end, key = first[often], last[often] + LENGTH, key[often].view(np.int64)
         row = np.searchsorted(offsets, first, "right") - 1
-        raw = data.tobytes()
+        doc, start = batch.column("doc_id").to_numpy()[row], first - offsets[row]
+        raw, pieces = data.tobytes(), []
+        if len(known_pieces) > KNOWN_PIECES:
+            known_pieces.clear()
+        for a, b, place in zip(first.tolist(), end.tolist(), zip(doc.tolist(), start.tolist())):
+            piece = raw[a:b]
+            digest = hashlib.blake2b(piece, digest_size=16).digest()
+            if known_pieces.get(digest, place) < place:
+                pieces.append(None)
+            else:
+                known_pieces[digest] = place
+                pieces.append(piece)
+        pieces = pa.array(pieces, pa.binary())
+        # Copies need no company, so they are dealt out by document.
+        alone = pieces.is_null().to_numpy(zero_copy_only=False)
         yield pa.record_batch({
-            "anchor": pa.array(key.view(np.int64)), "doc_id": batch.column("doc_id").take(pa.array(row)),
-            "start": pa.array(first - offsets[row]),
-            "piece": pa.array([raw[a:b + LENGTH] for a, b in zip(first.tolist(), last.tolist())], pa.binary())})
+            "anchor": pa.array(np.where(alone, doc, key)), "doc_id": pa.array(doc), "start": pa.array(start),
+            "end": pa.array(end - offsets[row]), "piece": pieces})
 
 
 def _sort_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size, current = [], 0, None
+    held: dict[bytes, tuple[int, int]] = {}
+    size, current = 0, None
 
-    def found():
-        anchor, doc, start, pieces = zip(*held)
+    def ranges(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
+        return pa.record_batch({c: pa.array([r[i] for r in rows], pa.int64()) for i, c in enumerate(("doc_id", "start", "end"))})
+
+    def found() -> pa.RecordBatch:
+        doc, start = zip(*held.values())
         rows = []
-        for d, s, at in zip(doc, start, repeats(list(pieces), np.array(doc), np.array(start))):
+        for d, s, at in zip(doc, start, repeats(list(held), np.array(doc), np.array(start))):
             if len(at):
                 cuts = np.flatnonzero(np.diff(at) > 1)
                 rows += [(d, s + int(a), s + int(b) + LENGTH) for a, b in
                          zip(at[np.append(0, cuts + 1)], at[np.append(cuts, len(at) - 1)])]
-        return pa.record_batch({c: pa.array([r[i] for r in rows], pa.int64()) for i, c in enumerate(("doc_id", "start", "end"))})
+        return ranges(rows)
 
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if size > SORTED_BYTES and row[0] != current:
+        copies = []
+        for anchor, doc, start, end, piece in zip(*(c.to_pylist() for c in batch.columns)):
+            if piece is None:
+                copies.append((doc, start, end))
+                continue
+            if size > SORTED_BYTES and anchor != current:
                 yield found()
-                held, size = [], 0
-            current = row[0]
-            held.append(row)
-            size += len(row[3])
+                held, size = {}, 0
+            current = anchor
+            place = (doc, start)
+            first = held.get(piece)
+            if first is None:
+                size += len(piece)
+            elif first != place:
+                later = max(first, place)
+                copies.append((*later, later[1] + len(piece)))
+            held[piece] = place if first is None else min(first, place)
+        yield ranges(copies)
     if held:
         yield found()
 
