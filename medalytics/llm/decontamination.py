@@ -5,9 +5,13 @@ Documents are read as overlapping passages, each a vector of word weights
 words of the benchmark, which a truncated singular value decomposition maps to
 fewer dimensions. The decomposition is a randomised one: tasks multiply their
 passages with a random matrix and add up, so that only matrices of a fixed size
-reach the driver. Passages near a benchmark item are then compared with it word
-by word: a match has a long common subsequence, or a shorter one together with
-the item's most telling words, which carry its answer.
+reach the driver.
+
+Text is compared word by word with every item of which it holds enough words;
+the number of an item's words in a stretch of text bounds their longest common
+subsequence, so no match is passed over. A match has a long common subsequence,
+or a shorter one together with the item's most telling words, which carry its
+answer, and a near place in the latent space.
 
 The decomposition is fitted on a bounded sample of documents and on the items;
 word weights and the search cover every passage of every document. Items are
@@ -35,13 +39,13 @@ RANK, BLOCK_ITEMS = 256, 250
 #: Documents on which a decomposition is fitted, on average at most.
 FITTED_DOCS = 4_000
 FIT_TASKS = 8
-#: Only so many words of an item have weight, its rarest in the corpus. They are
-#: chosen by rank, so an item that many documents copy keeps words to be found by.
-WEIGHED_WORDS = 7
+#: Needed of a match that only its telling words make one.
 MIN_COSINE = 0.4
 #: Share of an item's words in the common subsequence: enough alone, and with its telling words.
 MIN_COMMON, MIN_REWORDED = 0.7, 0.5
 TELLING_WORDS = 6
+#: Cells of the table that shows which words stand in which stretches of text.
+TABLE_CELLS = 8_000_000
 MATCHES = "doc_id long, item_id long, cosine double, common double"
 
 
@@ -56,6 +60,16 @@ class Items(NamedTuple):
     rows: np.ndarray
 
 
+class Sizes(NamedTuple):
+    """Items of one block with about the same number of words, for the search."""
+
+    at: np.ndarray  # places in the block
+    size: np.ndarray  # words of each
+    counts: np.ndarray  # how often each known word stands in each
+    telling: np.ndarray  # places of the telling words of each
+    reach: int  # words of text that the longest is compared with
+
+
 def _known_words(w: T.Words, known: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the words that have weight, and their places in ``known``."""
     at = np.minimum(np.searchsorted(known, w.hash), len(known) - 1)
@@ -151,11 +165,8 @@ def _prepare_block(docs: DataFrame, sample: DataFrame, rows: list) -> Items | No
     cuts = np.searchsorted(w.doc, np.arange(len(rows) + 1))
     places = [np.unique(np.searchsorted(known, w.hash[a:b])) for a, b in zip(cuts, cuts[1:])]
     rarest = [at[np.argsort(-rarity[at], kind="stable")] for at in places]
-    weights = np.zeros(len(known))
-    for at in rarest:
-        weights[at[:WEIGHED_WORDS]] = rarity[at[:WEIGHED_WORDS]]
     texts = docs.sparkSession.createDataFrame([(r["text"],) for r in rows], "text string")
-    basis = fit_basis(sample.unionByName(texts), known, weights) * weights[:, None].astype(np.float32)
+    basis = fit_basis(sample.unionByName(texts), known, rarity) * rarity[:, None].astype(np.float32)
     ids, words, telling, vectors = [], [], [], []
     for r, a, b, at in zip(rows, cuts, cuts[1:], rarest):
         if b > a:
@@ -191,33 +202,105 @@ def common_words(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - free.bit_count()
 
 
-def _matches(w: T.Words, items: Items) -> list[tuple[int, int, float, float]]:
+def _compared(size: int) -> tuple[int, int]:
+    """Words between the starts of the texts that an item is compared with, and their length.
+
+    Any text of twice the item's words and one passage more lies in one of them.
+    """
+    step = max(STEP, size // 4)
+    return step, 2 * size + STEP * STEPS + step
+
+
+def _by_size(items: Items) -> list[Sizes]:
+    size = np.array([len(x) for x in items.words])
+    power = np.frexp(size)[1]
+    found = []
+    for own in (np.flatnonzero(power == p) for p in np.unique(power)):
+        counts = np.zeros((len(items.known), len(own)), np.float32)
+        for c, i in enumerate(own):
+            np.add.at(counts[:, c], np.searchsorted(items.known, items.words[i]), 1)
+        telling = [np.resize(np.searchsorted(items.known, sorted(items.telling[i])), TELLING_WORDS) for i in own]
+        found.append(Sizes(own, size[own], counts, np.stack(telling), _compared(int(size[own].max()))[1]))
+    return found
+
+
+def _candidates(w: T.Words, items: Items, sizes: Sizes) -> Iterator[tuple[int, int, int]]:
+    """(first word, end, item) of each stretch of text with enough of an item's words to match it.
+
+    Stretches are twice as long as the compared texts and overlap by half, so
+    that each compared text lies within one.
+    """
+    docs, first, length = np.unique(w.doc, return_index=True, return_counts=True)
+    if not len(docs):
+        return
+    pieces = np.maximum(-(-length // sizes.reach) - 1, 1)
+    base = np.cumsum(pieces) - pieces
+    owner = np.repeat(np.arange(len(docs)), pieces)
+    place = np.minimum(np.searchsorted(items.known, w.hash), len(items.known) - 1)
+    hit = np.flatnonzero(items.known[place] == w.hash)
+    place, doc = place[hit], np.repeat(np.arange(len(docs)), length)[hit]
+    piece = (hit - first[doc]) // sizes.reach
+    own = base[doc] + np.minimum(piece, pieces[doc] - 1)
+    before = base[doc] + np.maximum(piece - 1, 0)
+    rows = max(TABLE_CELLS // len(items.known), 1)
+    for low in range(0, len(owner), rows):
+        present = np.zeros((min(rows, len(owner) - low), len(items.known)), np.float32)
+        for stretch in (own, before):
+            a, b = np.searchsorted(stretch, [low, low + rows])
+            present[stretch[a:b] - low, place[a:b]] = 1
+        held = (present @ sizes.counts + 0.01) / sizes.size
+        at, item = np.nonzero(held >= MIN_REWORDED)
+        enough = (held[at, item] >= MIN_COMMON) | present[at[:, None], sizes.telling[item]].all(axis=1)
+        for s, i in zip((at[enough] + low).tolist(), sizes.at[item[enough]].tolist()):
+            d = owner[s]
+            start = int(first[d] + (s - base[d]) * sizes.reach)
+            yield start, min(start + 2 * sizes.reach, int(first[d] + length[d])), i
+
+
+def _cosine(text: np.ndarray, items: Items, i: int) -> float:
+    """Nearness of an item to the part of a text, as long as the item, that is nearest to it."""
+    at = np.minimum(np.searchsorted(items.known, text), len(items.known) - 1)
+    rows = items.rows[at] * (items.known[at] == text)[:, None]
+    sums = np.concatenate([np.zeros((1, rows.shape[1])), np.cumsum(rows, axis=0, dtype=float)])
+    start = np.arange(0, max(len(text) - len(items.words[i]), 0) + STEP, STEP)
+    start = np.minimum(start, max(len(text) - len(items.words[i]), 0))
+    end = np.minimum(start + len(items.words[i]), len(text))
+    return float((_unit(sums[end] - sums[start]) @ items.vectors[i]).max())
+
+
+def _matches(w: T.Words, items: Items, groups: list[Sizes]) -> list[tuple[int, int, float, float]]:
     """(text, item, cosine, common share) of each item found in each text, once."""
-    hit, at = _known_words(w, items.known, np.abs(items.rows).max(axis=1))
-    vectors, owner, start, _, _ = _passages(w, hit, at, items.rows)
-    near = _unit(vectors) @ items.vectors.T
     best: dict[tuple[int, int], tuple[float, float]] = {}
-    for p, i in zip(*(x.tolist() for x in np.nonzero(near >= MIN_COSINE))):
-        doc, item = int(owner[p]), items.words[i]
-        if best.get((doc, i), (0, 0))[1] == 1.0:
+    for start, end, i in (c for sizes in groups for c in _candidates(w, items, sizes)):
+        doc, item = int(w.doc[start]), items.words[i]
+        most = common_words(item, w.hash[start:end]) / len(item)
+        if most < MIN_REWORDED or most <= best.get((doc, i), (0, 0))[1]:
             continue
-        # The passage may hold the item's end as well as its beginning.
-        a = max(int(start[p]) - len(item), 0)
-        b = int(start[p]) + STEP * STEPS + len(item)
-        text = w.hash[a:b][w.doc[a:b] == doc]
-        common = common_words(item, text) / len(item)
-        if common >= MIN_COMMON or common >= MIN_REWORDED and items.telling[i] <= set(text.tolist()):
-            best[doc, i] = max(best.get((doc, i), (0.0, 0.0)), (float(near[p, i]), common), key=lambda x: x[1])
+        step, length = _compared(len(item))
+        for a in range(start, max(end - length, start) + step, step):
+            text = w.hash[a:min(a + length, end)]
+            common = common_words(item, text) / len(item)
+            if common < MIN_REWORDED or common <= best.get((doc, i), (0, 0))[1]:
+                continue
+            if common < MIN_COMMON and not items.telling[i] <= set(text.tolist()):
+                continue
+            cosine = _cosine(text, items, i)
+            if common >= MIN_COMMON or cosine >= MIN_COSINE:
+                best[doc, i] = (cosine, common)
+                if common == most:
+                    break
     return [(d, i, *v) for (d, i), v in best.items()]
 
 
 def find_items(docs: DataFrame, blocks: list[Items]) -> DataFrame:
     """(doc_id, item_id, cosine, common) of every benchmark item found in a document."""
     def run(batches):
+        groups = [_by_size(items) for items in blocks]
         for batch in T.slices(batches):
             ids = batch.column("doc_id").to_pylist()
             w = T.words(*T.flat(batch.column("text")))
-            rows = [(ids[d], items.ids[i], c, s) for items in blocks for d, i, c, s in _matches(w, items)]
+            rows = [(ids[d], items.ids[i], c, s) for items, sizes in zip(blocks, groups)
+                    for d, i, c, s in _matches(w, items, sizes)]
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
             yield pa.record_batch({c: pa.array([r[k] for r in rows], kinds[k])
                                    for k, c in enumerate(("doc_id", "item_id", "cosine", "common"))})
@@ -227,10 +310,11 @@ def find_items(docs: DataFrame, blocks: list[Items]) -> DataFrame:
 def drop_contaminated(docs: DataFrame, blocks: list[Items]) -> DataFrame:
     """The rows of ``docs``, all columns, that hold no benchmark item."""
     def run(batches):
+        groups = [_by_size(items) for items in blocks]
         for batch in T.slices(batches):
             keep = np.ones(batch.num_rows, bool)
             w = T.words(*T.flat(batch.column("text")))
-            for items in blocks:
-                keep[[d for d, *_ in _matches(w, items)]] = False
+            for items, sizes in zip(blocks, groups):
+                keep[[d for d, *_ in _matches(w, items, sizes)]] = False
             yield batch.filter(pa.array(keep))
     return docs.mapInArrow(run, docs.schema)
