@@ -43,8 +43,9 @@ _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _DIGIT = np.zeros(256, bool)
 _DIGIT[48:58] = True
+_MARKS = "".join(c for c in STANDS_FOR if not c.isdigit()).encode()
 _MARK = np.zeros(256, bool)
-_MARK[[ord(c) for c in STANDS_FOR if not c.isdigit()]] = True
+_MARK[list(_MARKS)] = True
 
 
 class ToxicityModel(NamedTuple):
@@ -122,6 +123,15 @@ def restore_word(word: str, letters: np.ndarray) -> str:
     return "".join(reversed(parts))
 
 
+def _without_punctuation(word: bytes) -> set[bytes]:
+    """A word written apart with all marks at its ends, without the outermost, and without any.
+
+    These marks may be letters or punctuation, also one after the other ('i d i o + !').
+    """
+    cut = {word, word.rstrip(_MARKS)} | ({word.rstrip(word[-1:])} if word[-1] in _MARKS else set())
+    return {c for w in cut if w for c in (w, w.lstrip(_MARKS), w.lstrip(w[:1]) if w[0] in _MARKS else w)}
+
+
 def plain_words(data: np.ndarray, offsets: np.ndarray, restore) -> tuple[np.ndarray, np.ndarray]:
     """(text index, hash) of every word as written and, if disguised, as restored."""
     start, end, doc = T.word_ranges(data, offsets)
@@ -135,30 +145,34 @@ def plain_words(data: np.ndarray, offsets: np.ndarray, restore) -> tuple[np.ndar
     heads, tails = np.flatnonzero(head), np.flatnonzero(plain)
     before_head = np.concatenate([[0], np.cumsum(head)])
     before_tail = np.concatenate([[0], np.cumsum(plain)])
-    keep = before_tail[end] > before_tail[start]
-    start, end, doc = start[keep], end[keep], doc[keep]
+    word = before_tail[end] > before_tail[start]
+    # A mark that stands alone is no word, but may be a letter of one written apart.
+    keep = word | (end - start == 1) & _MARK[data[start]]
+    start, end, doc, word = start[keep], end[keep], doc[keep], word[keep]
     if not len(start):
         return doc, np.zeros(0, np.uint64)
-    start, end = heads[before_head[start]], tails[before_tail[end] - 1] + 1
-    hashes = T.range_hashes(data, start, end)
+    start[word], end[word] = heads[before_head[start[word]]], tails[before_tail[end[word]] - 1] + 1
+    hashes = T.range_hashes(data, start[word], end[word])
     code = _CODE[data]
-    odd = ~letter
-    odd[2:] |= letter[2:] & (code[2:] == code[1:-1]) & (code[2:] == code[:-2]) & (code[2:] < 27)
-    odds = np.concatenate([[0], np.cumsum(odd)])
+    twice = np.zeros(len(data), bool)
+    twice[1:] = letter[1:] & (code[1:] == code[:-1]) & (code[1:] < 27)
+    odds = np.concatenate([[0], np.cumsum(~letter)])
+    doubles = np.concatenate([[0], np.cumsum(twice)])
     letters = np.concatenate([[0], np.cumsum(letter)])
-    disguised = (odds[end] > odds[start]) & (letters[end] > letters[start])
+    disguised = (odds[end] > odds[start]) | (doubles[end] > doubles[start + 1])
+    disguised &= letters[end] > letters[start]
     raw = data.tobytes()
     found = [(d, raw[a:b]) for d, a, b in
              zip(doc[disguised].tolist(), start[disguised].tolist(), end[disguised].tolist())]
-    # Four or more single characters in a row are one word written apart.
+    # Three or more single characters in a row are one word written apart.
     single = np.concatenate([[False], end - start == 1, [False]])
     rise, fall = np.flatnonzero(single[1:] & ~single[:-1]), np.flatnonzero(~single[1:] & single[:-1])
     for a, b in zip(rise.tolist(), fall.tolist()):
-        if b - a >= 4:
+        if b - a >= 3:
             for d in range(int(doc[a]), int(doc[b - 1]) + 1):
-                own = [raw[i:i + 1] for i in start[a:b][doc[a:b] == d].tolist()]
-                if len(own) >= 4:
-                    found.append((d, b"".join(own)))
+                own = b"".join(raw[i:i + 1] for i in start[a:b][doc[a:b] == d].tolist())
+                found.extend((d, w) for w in _without_punctuation(own) if len(w) >= 3)
+    doc = doc[word]
     if found:
         restored = [restore(w).encode() for _, w in found]
         at = np.concatenate([[0], np.cumsum([len(w) for w in restored])]).astype(np.int64)
