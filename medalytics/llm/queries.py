@@ -63,7 +63,7 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """log10 probability of every document, learned from nine of ten folds."""
     docs = read_table(spark, data_dir, "documents")
-    model = language_model.fit_pairs(docs.where(_fold(10) != 0))
+    model = language_model.fit_model(docs.where(_fold(10) != 0))
     return language_model.score_texts(docs, model).select(
         "doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
