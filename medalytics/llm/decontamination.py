@@ -13,9 +13,9 @@ subsequence, so no match is passed over. A match has a long common subsequence,
 or a shorter one together with the item's most telling words, which carry its
 answer, and a near place in the latent space.
 
-The decomposition is fitted on a bounded sample of documents and on the items;
-word weights and the search cover every passage of every document. Items are
-searched for in blocks of bounded size. Null, empty and blank texts and items
+The decomposition, the word weights and the search cover every passage of every
+document; the items themselves are fitted too. Items are searched for in blocks
+of bounded size. Null, empty and blank texts and items
 match nothing. An item that occurs twice is reported under each of its ids.
 """
 
@@ -36,9 +36,10 @@ STEP = 10  # words between passage starts
 STEPS = 4  # a passage has STEP * STEPS words
 #: Most dimensions of the latent space, and items compared in one such space on average.
 RANK, BLOCK_ITEMS = 256, 250
-#: Documents on which a decomposition is fitted, on average at most.
-FITTED_DOCS = 4_000
-FIT_TASKS = 8
+#: Text behind one matrix of sums, and tasks that add these matrices up.
+FIT_BYTES, SUM_TASKS = 32_000_000, 8
+#: Words whose vectors are added up at once, to bound memory.
+WORDS_AT_ONCE = 100_000
 #: Needed of a match that only its telling words make one.
 MIN_COSINE = 0.4
 #: Share of an item's words in the common subsequence: enough alone, and with its telling words.
@@ -97,53 +98,69 @@ def word_weights(docs: DataFrame, known: np.ndarray) -> np.ndarray:
     return np.log((total + 2) / (seen + 1))
 
 
-def _passages(w: T.Words, hit: np.ndarray, at: np.ndarray, rows: np.ndarray):
-    """Passages with at least two weighed words: vector, text index, first word, and their words.
-
-    The words come as (passage of each, place in ``rows`` of each).
-    """
-    first = np.searchsorted(w.doc, w.doc[hit])
-    step = (hit - first) // STEP
-    start = np.concatenate([first + (step - k) * STEP for k in range(STEPS)])
-    place = np.tile(at, STEPS)
-    inside = start >= np.tile(first, STEPS)
-    start, place = start[inside], place[inside]
-    order = np.argsort(start, kind="stable")
-    start, place = start[order], place[order]
-    starts, size = np.unique(start, return_counts=True)
-    place = place[np.repeat(size > 1, size)]
-    starts, size = starts[size > 1], size[size > 1]
-    if not len(starts):
-        return np.zeros((0, rows.shape[1])), starts, starts, starts, place
-    vectors = np.add.reduceat(rows[place], np.cumsum(size) - size, axis=0)
-    return vectors, w.doc[starts], starts, np.repeat(np.arange(len(starts)), size), place
-
-
 def _multiply(batches: Iterator[pa.RecordBatch], known: np.ndarray, weights: np.ndarray,
               matrix: np.ndarray, back: bool) -> Iterator[pa.RecordBatch]:
-    """Sum of A'(A M), or of (A M)'(A M), over the passages A of a task."""
-    total = np.zeros(matrix.shape if back else (matrix.shape[1],) * 2)
-    rows = matrix * weights[:, None]
+    """Sum of A'(A M), or of (A M)'(A M), over the passages A of a task, in blocks of rows.
+
+    Passages overlap, so each run of ``STEP`` words is multiplied once and
+    then added to the passages that it is part of.
+    """
+    total = np.zeros(matrix.shape if back else (matrix.shape[1],) * 2, np.float32)
+    rows = (matrix * weights[:, None]).astype(np.float32)
     for batch in T.slices(batches):
         w = T.words(*T.flat(batch.column("text")))
-        vectors, _, _, passage, place = _passages(w, *_known_words(w, known, weights), rows)
-        if back:
-            np.add.at(total, place, vectors[passage])
-        else:
-            total += vectors.T @ vectors
+        hit, at = _known_words(w, known, weights)
+        if not len(hit):
+            continue
+        length = np.bincount(w.doc, minlength=batch.num_rows)
+        # Empty runs after each text keep its passages apart from the next text's.
+        runs = -(-length // STEP) + STEPS - 1
+        doc = w.doc[hit]
+        run = (np.cumsum(runs) - runs)[doc] + (hit - (np.cumsum(length) - length)[doc]) // STEP
+        slot = (hit - (np.cumsum(length) - length)[doc]) % STEP
+        sums = np.zeros((int(runs.sum()) + STEPS - 1, rows.shape[1]), np.float32)
+        for k in range(STEP):
+            own = slot == k
+            sums[run[own]] += rows[at[own]]
+        passages = sum(sums[k:len(sums) - STEPS + 1 + k] for k in range(STEPS))
+        passages[(np.cumsum(runs)[:, None] - np.arange(1, STEPS)).ravel()] = 0  # no passage starts in an empty run
+        if not back:
+            total += passages.T @ passages
+            continue
+        # A run is part of the passages that start with it and up to STEPS - 1 runs earlier.
+        sums[:] = 0
+        for k in range(STEPS):
+            sums[k:len(sums) - STEPS + 1 + k] += passages
+        order = np.argsort(at, kind="stable")
+        at, run = at[order], run[order]
+        for a in range(0, len(at), WORDS_AT_ONCE):
+            own = at[a:a + WORDS_AT_ONCE]
+            place, start = np.unique(own, return_index=True)
+            total[place] += np.add.reduceat(sums[run[a:a + len(own)]], start, axis=0)
     if back:
         total *= weights[:, None]
-    yield pa.record_batch({"part": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+    for k, part in enumerate(np.array_split(total, SUM_TASKS)):
+        yield pa.record_batch({"block": pa.array([k], pa.int32()), "part": pa.array([part.tobytes()], pa.binary())})
+
+
+def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, part in zip(batch.column("block").to_pylist(), batch.column("part")):
+            total[block] = total.get(block, 0) + np.frombuffer(part.as_buffer(), np.float32).astype(float)
+    for block, sums in total.items():
+        yield pa.record_batch({"block": pa.array([block], pa.int32()),
+                               "part": pa.array([sums.astype(np.float32).tobytes()], pa.binary())})
 
 
 def fit_basis(texts: DataFrame, known: np.ndarray, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
     """Leading right singular vectors of the passages of ``texts`` (randomised SVD)."""
-    texts = texts.select("text").coalesce(FIT_TASKS)
-
     def product(matrix: np.ndarray, back: bool) -> np.ndarray:
-        shape = matrix.shape if back else (matrix.shape[1],) * 2
-        parts = texts.mapInArrow(partial(_multiply, known=known, weights=weights, matrix=matrix, back=back), "part binary")
-        return sum((np.frombuffer(r["part"], np.float32).reshape(shape) for r in parts.toLocalIterator()), np.zeros(shape))
+        parts = texts.select("text").mapInArrow(
+            partial(_multiply, known=known, weights=weights, matrix=matrix, back=back), "block int, part binary")
+        sums = parts.repartition(SUM_TASKS, "block").mapInArrow(_add_parts, "block int, part binary").collect()
+        data = b"".join(bytes(r["part"]) for r in sorted(sums, key=lambda r: r["block"]))
+        return np.frombuffer(data, np.float32).reshape(-1, matrix.shape[1])
 
     width = min(rank + 8, len(known))
     start = np.random.default_rng(7).standard_normal((len(known), width)).astype(np.float32)
@@ -156,7 +173,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
-def _prepare_block(docs: DataFrame, sample: DataFrame, rows: list) -> Items | None:
+def _prepare_block(docs: DataFrame, tasks: int, rows: list) -> Items | None:
     w = T.words(*T.flat(pa.array([r["text"] for r in rows], pa.string())))
     if not len(w.hash):
         return None
@@ -166,7 +183,7 @@ def _prepare_block(docs: DataFrame, sample: DataFrame, rows: list) -> Items | No
     places = [np.unique(np.searchsorted(known, w.hash[a:b])) for a, b in zip(cuts, cuts[1:])]
     rarest = [at[np.argsort(-rarity[at], kind="stable")] for at in places]
     texts = docs.sparkSession.createDataFrame([(r["text"],) for r in rows], "text string")
-    basis = fit_basis(sample.unionByName(texts), known, rarity) * rarity[:, None].astype(np.float32)
+    basis = fit_basis(docs.select("text").coalesce(tasks).unionByName(texts.coalesce(1)), known, rarity) * rarity[:, None].astype(np.float32)
     ids, words, telling, vectors = [], [], [], []
     for r, a, b, at in zip(rows, cuts, cuts[1:], rarest):
         if b > a:
@@ -180,11 +197,11 @@ def _prepare_block(docs: DataFrame, sample: DataFrame, rows: list) -> Items | No
 def prepare_items(docs: DataFrame, benchmark: DataFrame) -> list[Items]:
     """Blocks of benchmark items (item_id, text) ready to be searched for."""
     items = benchmark.select("item_id", "text").where("text is not null")
-    share = min(1.0, FITTED_DOCS / max(docs.count(), 1))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(size // FIT_BYTES, SUM_TASKS)
     n_blocks = items.count() // BLOCK_ITEMS + 1
     own = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    blocks = [_prepare_block(docs, sample, items.where(own == i).collect()) for i in range(n_blocks)]
+    blocks = [_prepare_block(docs, tasks, items.where(own == i).collect()) for i in range(n_blocks)]
     return [b for b in blocks if b is not None]
 
 
