@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalytics.llm import decontamination, language_model, near_duplicates, packing, quality, repeated_passages, secret_scan, token_counts, toxicity, web_archive
+from medalytics.llm import decontamination, language_model, near_duplicates, packing, quality, repeated_passages, secret_scan, token_counts, toxicity, vector_codes, web_archive
 from medalytics.session import new_run_dir
 from medalytics.sources.tables import read_table
 
@@ -79,3 +81,11 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the 100-byte passages that also stand earlier in the corpus."""
     return repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of every stored vector, with its error and that of its label."""
+    codes, books = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return vector_codes.with_label_error(codes).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
