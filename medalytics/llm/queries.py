@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalytics.llm import decontamination, language_model, near_duplicates, packing, quality, repeated_passages, secret_scan, token_counts, toxicity, vector_codes, web_archive
+from medalytics.llm import decontamination, language_model, manifest, near_duplicates, packing, quality, repeated_passages, secret_scan, token_counts, toxicity, vector_codes, web_archive
 from medalytics.session import new_run_dir
 from medalytics.sources.tables import read_table
 
@@ -89,3 +89,11 @@ def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
     return vector_codes.with_label_error(codes).select(
         "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in a manifest of all, checked after changing one text in five."""
+    docs = read_table(spark, data_dir, "documents")
+    changed = F.when(_fold(5) == 0, manifest.leaf_digest(manifest.lower_ascii("text")))
+    return manifest.prove(manifest.build_manifest(docs, changed)).select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
