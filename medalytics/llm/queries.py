@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medalytics.llm import decontamination, language_model, manifest, near_duplicates, packing, quality, repeated_passages, secret_scan, token_counts, toxicity, vector_codes, web_archive
+from medalytics.llm import decontamination, language_model, manifest, near_duplicates, ngram_join, packing, quality, repeated_passages, secret_scan, token_counts, toxicity, vector_codes, web_archive
 from medalytics.session import new_run_dir
 from medalytics.sources.tables import read_table
 
@@ -97,3 +97,8 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     changed = F.when(_fold(5) == 0, manifest.leaf_digest(manifest.lower_ascii("text")))
     return manifest.prove(manifest.build_manifest(docs, changed)).select(
         "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, linked by four fifths of common word sequences."""
+    return ngram_join.similar_documents(read_table(spark, data_dir, "documents"))
