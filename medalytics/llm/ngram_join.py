@@ -4,12 +4,12 @@ A document is the set of its distinct five-word shingles. Two are linked when at
 least four fifths of their united sets are common to both.
 
 * Documents with equal sets form one class and are compared once.
-* Linked sets share one of their rarest fifth of shingles, under any order that
+* Linked sets share some of their rarest quarter of shingles, under any order that
   is the same for all. Shingles are ordered by how full their hash bucket is,
-  counted over all documents, so boilerplate comes last. A class that shares none
-  of its rare shingles has no link.
-* The others are dealt into blocks of bounded size, likely partners together, and
-  blocks whose members share rare shingles are searched against each other.
+  counted over all documents, so boilerplate comes last. A class that shares too
+  few of its rare shingles has no link.
+* The others are dealt into blocks of bounded size, likely partners together. A
+  class is searched for in each block that shares enough of its rare shingles.
 * A search is a T-occurrence problem: which members stand in at least T of the
   inverted lists of a set's shingles? DivideSkip sets the longest lists apart,
   merges the others on a heap, skipping members that cannot occur often enough,
@@ -39,6 +39,9 @@ from medalytics.operators.graph import edge_components
 from medalytics.session import new_run_dir
 
 SIMILARITY = 80  # per cent of the union
+#: One in so many shingles is posted beyond the fewest that find a link; linked sets
+#: then share at least as many, and chance matches drop out.
+SPARE = 20
 BUCKET_BITS = 18
 SLOTS = 64  # parts in which bucket counts are added up
 BLOCK_SHINGLES = 1_000_000
@@ -59,6 +62,19 @@ def _least_common(n):
     return (SIMILARITY * n + 99) // 100
 
 
+def _posted(n):
+    """How many of its rarest shingles a set of ``n`` posts.
+
+    With ``k`` shingles in common, the first of them are among the ``n - k`` rarest
+    and as many more, so this leaves ``1 + n // SPARE`` common ones at least.
+    """
+    return n - _least_common(n) + 1 + n // SPARE
+
+
+#: True of a set that shares as many posted shingles (``count``) as it does with any linked set.
+LINKABLE = f"count >= 1 + ({SIMILARITY} * n_shingles + 99) div 100 div {SPARE}"
+
+
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     for batch in T.slices(batches):
         w = T.words(*T.flat(batch.column("text")))
@@ -117,7 +133,7 @@ def _with_rare(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterato
         order = np.lexsort((keys, counts[_bucket(keys)], owner))
         sizes = np.bincount(owner, minlength=n)
         rank = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
-        rare = order[rank <= (sizes - _least_common(sizes))[owner]]
+        rare = order[rank < _posted(sizes)[owner]]
         yield pa.record_batch({"doc_id": batch.column("doc_id"), **_identity(owner, keys, n),
                                "rare": _lists(owner[rare], keys[rare], n)})
 
@@ -219,23 +235,26 @@ def _search(table: pa.Table) -> pa.Table:
 
 def _blocks(posts: DataFrame) -> DataFrame:
     """(class, block): classes that share rare shingles lie together, up to a bounded size."""
-    leaders = posts.groupBy("class", "n_shingles").agg(F.min("leader").alias("leader"))
-    sizes = leaders.groupBy("leader").agg(F.sum("n_shingles").alias("size"))
+    leaders = posts.groupBy("key").agg(F.min("class").alias("leader"))
+    homes = (posts.join(leaders, "key").groupBy("class", "n_shingles", "leader").count()
+             .groupBy("class", "n_shingles").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader")))
+    sizes = homes.groupBy("leader").agg(F.sum("n_shingles").alias("size"))
     total = sizes.agg(F.sum("size")).first()[0] or 0
     parts = F.ceil(F.col("size") / BLOCK_SHINGLES)  # a leader that very many follow gets several blocks
     block = F.struct(F.pmod(F.xxhash64("leader"), F.lit(total // BLOCK_SHINGLES + 1)).alias("bucket"),
                      F.pmod(F.xxhash64("class"), parts).alias("part"))
-    return leaders.join(sizes, "leader").select("class", block.alias("block"))
+    return homes.join(sizes, "leader").select("class", block.alias("block"))
 
 
 def _tasks(posts: DataFrame) -> DataFrame:
-    """(low, high, class, searches): the classes of each pair of blocks with common rare shingles."""
-    homes = _saved(_blocks(posts), "blocks")
-    placed = posts.select("key", "class").join(homes, "class")
-    others = placed.select("key", F.col("block").alias("other")).distinct()
-    return (placed.join(others, "key").select(
-        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "class",
-        (F.col("block") > F.col("other")).alias("searches")).distinct())
+    """(low, high, class, searches): the classes to compare for each pair of blocks."""
+    placed = posts.join(_saved(_blocks(posts), "blocks"), "class")
+    # How many classes of a block post a key matters only for the class's own block.
+    lists = placed.groupBy("key", F.col("block").alias("other")).agg(F.count(F.lit(1)).alias("posts"))
+    return (placed.join(lists, "key").where((F.col("block") != F.col("other")) | (F.col("posts") > 1))
+            .groupBy("class", "n_shingles", "block", "other").count().where(LINKABLE)
+            .select(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "class",
+                    (F.col("block") > F.col("other")).alias("searches")).distinct())
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -251,17 +270,20 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     signed = _saved(docs.select("doc_id", "text").mapInArrow(
         scan, "doc_id long, n_shingles long, s0 long, s1 long, rare array<long>"), "signed")
     classes = _saved(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*CLASS)
-                     .agg(F.min("doc_id").alias("first_id"), F.first("rare").alias("rare"))
+                     .agg(F.min("doc_id").alias("first_id"))
                      .withColumn("class", F.monotonically_increasing_id()), "classes")
-    posts = classes.select("class", "n_shingles", F.explode("rare").alias("key"))
-    shared = posts.groupBy("key").agg(F.min("class").alias("leader"), F.max("class").alias("last")).where("leader < last")
-    posts = _saved(posts.join(shared.drop("last"), "key"), "posts")
-    wanted = classes.drop("rare").join(posts.select("class").distinct(), "class", "left_semi")
+    posts = (signed.join(classes.withColumnRenamed("first_id", "doc_id"), ["doc_id", *CLASS])
+             .select("class", F.explode("rare").alias("key")))
+    shared = posts.groupBy("key").count().where("count > 1").select("key")
+    posts = _saved(posts.join(shared, "key"), "posts")
+    sizes = classes.select("class", "n_shingles")
+    able = posts.groupBy("class").count().join(sizes, "class").where(LINKABLE).drop("count")
+    tasks = _saved(_tasks(_saved(posts.join(able, "class"), "able")), "tasks")
+    wanted = classes.join(tasks.select("class").distinct(), "class", "left_semi")
     sets = (docs.select("doc_id", "text").join(wanted.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
             .mapInArrow(_with_all, "n_shingles long, s0 long, s1 long, shingles array<long>")
             .join(wanted, CLASS).dropDuplicates(["class"]).select("class", "shingles"))
-    links = (_tasks(posts).join(_saved(sets, "sets"), "class").groupBy("low", "high")
-             .applyInArrow(_search, "_a long, _b long"))
+    links = tasks.join(_saved(sets, "sets"), "class").groupBy("low", "high").applyInArrow(_search, "_a long, _b long")
     groups = edge_components(links).toDF("class", "group")
     grouped = classes.select("class", "first_id", *CLASS).join(groups, "class", "left").withColumn(
         "group", F.coalesce("group", "class"))
