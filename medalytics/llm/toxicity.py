@@ -290,7 +290,7 @@ def _evidence(doc: np.ndarray, hashes: np.ndarray, n_docs: int, model: ToxicityM
     at = np.minimum(np.searchsorted(model.words, hashes), len(model.words) - 1)
     hit = model.words[at] == hashes
     doc, at = _distinct(doc[hit], at[hit])
-    return np.bincount(doc, model.weights[at], n_docs)
+    return np.bincount(doc, model.weights[at], n_docs).astype(float)  # integers if no word has weight
 
 
 def _scores(batch: pa.RecordBatch, model: ToxicityModel, restore) -> np.ndarray:
