@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from medalytics.operators import constraints
-from medalytics.plans import (analytics, country, learning, loading, pipeline, rankings,
+from medalytics.plans import (analytics, athletes, country, learning, loading, pipeline, rankings,
                               scope, transfers, validation)
 from medalytics.plans import model as model_plan
 from medalytics.session import new_run_dir
@@ -401,10 +401,9 @@ def build_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry table with surrogate keys, checked unique before it is written."""
-    m = _model(spark, data_dir)
-    constraints.require_empty(model_plan.key_collisions(m), "surrogate key collision")
+    keyed = model_plan.settle_keys(model_plan.keyed_starts(_starts(spark, data_dir)))
     root = new_run_dir(spark, "entries")
-    sinks.publish({"entries": m.entries}, root)
+    sinks.publish({"entries": model_plan.build_entries(keyed)}, root)
     return sinks.read_published(spark, root, "entries").select("entry_id", *scope.ENTRY_KEY)
 
 
@@ -461,6 +460,17 @@ def append_results_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.merge_delivery(loading.as_staging(delivered), raw_lookup, root)
 
 
+def preview_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regions' medal ranking before and after the delivered files would be merged."""
+    return loading.preview_delivery(_results(spark, data_dir), delivery.accepted_records(_lines(spark, data_dir)),
+                                    tables.read_committee_codes(spark, data_dir))
+
+
+def consolidate_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per athlete, conflicting attributes settled by most starts."""
+    return athletes.consolidate_athletes(_starts(spark, data_dir), new_run_dir(spark, "consolidated_athletes"))
+
+
 # Analytics ---------------------------------------------------------------
 
 def athlete_careers(spark: SparkSession, data_dir: str) -> DataFrame:

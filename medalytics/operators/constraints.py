@@ -49,6 +49,26 @@ def length_violations(df: DataFrame, limits: dict[str, int]) -> DataFrame:
     return (counts.unpivot([], list(limits), "column", "n").where(F.col("n") > 0))
 
 
+def row_violations(df: DataFrame, required: list[str], domains: dict[str, list[str]],
+                   limits: dict[str, int]) -> DataFrame:
+    """(check, subject, detail, n): all rules that look at one row, checked in one pass.
+
+    ``required`` columns must not be null, those of ``domains`` hold an allowed
+    value or null, and texts stay within their ``limits``, trailing spaces
+    excluded. ``detail`` is the value that breaks a domain.
+    """
+    def broken(check: str, name: str, condition: Column, detail: Column | None = None) -> Column:
+        detail = F.lit(None) if detail is None else detail
+        return F.when(condition, F.struct(F.lit(check).alias("check"), F.lit(name).alias("subject"),
+                                          detail.cast("string").alias("detail")))
+
+    rules = ([broken("required", c, F.col(c).isNull()) for c in required]
+             + [broken("domain", c, ~F.col(c).isin(allowed), F.col(c)) for c, allowed in domains.items()]
+             + [broken("length", c, trimmed_length(c) > n) for c, n in limits.items()])
+    found = df.select(F.explode(F.array_compact(F.array(*rules))).alias("_rule")).select("_rule.*")
+    return found.groupBy("check", "subject", "detail").agg(F.count(F.lit(1)).alias("n"))
+
+
 def key_violations(df: DataFrame, key: list[str]) -> DataFrame:
     """Key values occurring more than once or having a null part, with counts.
 

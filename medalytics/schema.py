@@ -66,9 +66,11 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("medal", T.StringType()),
 ])
 
-# Parsed CSV records keep the unconstrained decimal of the staging schema.
+# Parsed CSV records keep the unconstrained decimal of the staging schema, and
+# so does the written model, which takes both kinds of rows.
+EXACT_WEIGHT = "decimal(38,18)"
 PARSED_TYPES = {"id": "bigint", "age": "int", "height": "int", "year": "int",
-                "weight": "decimal(38,18)"}
+                "weight": EXACT_WEIGHT}
 
 LOOKUP_SCHEMA = T.StructType([
     T.StructField("noc", T.StringType()),

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job on this library expects; a cluster's own settings win.
 DEFAULT_CONF = {
@@ -59,3 +59,14 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, under the shared work folder."""
     return os.path.join(work_root(spark), "medalytics", job, uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a new folder of the shared work folder and read it back.
+
+    It is then computed once, survives lost executors, and has a known size, by
+    which Spark decides whether to broadcast it.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
-from medalytics.sources import delivery, files
+from medalytics.plans import loading
 from medalytics.schema import LOOKUP_SCHEMA
+from medalytics.session import new_run_dir
+from medalytics.sources import delivery, files, sinks
 from tests.conftest import rows
-from tests.test_delivery import ASCII_LINES, LATIN1_LINES, UTF8_LINES, build_lines, encode
+from tests.test_delivery import (ASCII_LINES, HEADER, LATIN1_LINES, UTF8_LINES, build_lines, encode,
+                                 record)
 
 
 def write_files(folder):
@@ -29,6 +32,53 @@ def test_files_become_the_same_lines(spark, tmp_path):
     assert rows(delivery.malformed_lines(lines)) and delivery.accepted_records(lines).count() == 6
 
 
+def test_large_files_are_split_and_numbered(spark, tmp_path):
+    texts = {"one.csv": b"".join(b"%d,%s\r\n" % (i, b"x" * (i % 50)) for i in range(3_000)) + b"open end \xe9",
+             "two.csv": b"\n\n" + b"y\n" * 5_000, "empty.csv": b""}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        lines = files.lines_of_files(spark, str(tmp_path))
+        found = {(r[0], r[1]): bytes(r[2]) for r in rows(lines)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert found == {(name, i + 1): line for name, text in texts.items()
+                     for i, line in enumerate(text.splitlines(keepends=True))}
+    assert sorted(rows(files.file_names(spark, str(tmp_path)))) == [("empty.csv",), ("one.csv",), ("two.csv",)]
+
+
+def test_loading_from_files_accounts_for_every_record(spark, tmp_path):
+    folder = tmp_path / "results"
+    folder.mkdir()
+    write_files(str(folder))
+    (folder / "d.csv").write_text("\n".join([
+        HEADER, record(), record(), record(id="7", weight="72.25"), record(id="8", weight="123456.5"),
+        record(year="1912"), record(sport='"Art Competitions"', season="NA"), record(noc='"XSN"'),
+        record(noc='"XSD"'), record(season="NA"), record(id="abc", year="1912")]))
+    (folder / "header_only.csv").write_text(HEADER + "\n")
+    (folder / "empty.csv").write_text("")
+    # Invented lookup rows; Sandoria's code is repaired to XSD.
+    (tmp_path / "lookup.csv").write_text('NOC,region,notes\nAAA,Aland,\nXSN,Sandoria,""\n')
+    root = new_run_dir(spark, "test_files")
+
+    def load():
+        return sorted(rows(loading.load_csv_files(spark, str(folder), str(tmp_path / "lookup.csv"), root)))
+
+    found = load()
+    assert found == [("a.csv", 10, 6, 0, 0, 0, 4), ("b.csv", 2, 1, 0, 0, 0, 1), ("c.csv", 1, 0, 0, 0, 0, 1),
+                     ("d.csv", 10, 1, 2, 1, 1, 5), ("empty.csv", 0, 0, 0, 0, 0, 0), ("header_only.csv", 0, 0, 0, 0, 0, 0)]
+    m = loading.read_model(spark, root + "/model")
+    weights = {str(r["weight"].normalize()) for r in m.athletes.where("weight is not null").collect()}
+    assert {"72.25", "123456.5", "60.5"} <= weights
+    report = sinks.read_published(spark, root + "/model", "validation_report")
+    assert rows(report.where("subject = 'results.noc'").select("detail", "n")) == [("XSN", 1)]
+    sizes = [df.count() for df in m.tables().values()]
+    assert load() == found
+    assert [df.count() for df in loading.read_model(spark, root + "/model").tables().values()] == sizes
+
+
 def test_direct_csv_readers(spark, tmp_path):
     folder = str(tmp_path / "csv")
     os.makedirs(folder)

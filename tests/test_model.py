@@ -8,8 +8,11 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
+from medalytics.operators.compare import differences
 from medalytics.plans import loading, model, scope
-from medalytics.schema import RESULT_SCHEMA
+from medalytics.schema import RESULT_SCHEMA, START_COLUMNS
 from medalytics.session import new_run_dir
 from medalytics.sources import sinks, tables
 from tests.conftest import as_multiset, duck, rows
@@ -119,6 +122,31 @@ def test_delivery_order_does_not_matter(spark, small_dir):
         sorted(rows(loading.read_model(spark, b).entries))
 
 
+def test_colliding_hashes_lose_nothing(spark, small_dir, monkeypatch):
+    """Keys whose first hashes are forced to collide still name one natural key each."""
+    true_hash = model.hash_key
+    monkeypatch.setattr(model, "hash_key", lambda columns, attempt=None: (
+        F.pmod(true_hash(columns, attempt), F.lit(97 if attempt is None else 100_003))))
+    results = tables.read_results(spark, small_dir).where("id % 3 = 0")
+    raw = tables.read_committee_codes(spark, small_dir)
+    root = new_run_dir(spark, "test_collisions")
+    loading.build_results_model(results.where("id % 2 = 0"), raw, root)
+    before = {tuple(r) for r in rows(loading.read_model(spark, root).entries)}
+    merged = _sizes(loading.merge_delivery(results, raw, root))
+    assert merged == _sizes(loading.merge_delivery(results, raw, root))
+    m = loading.read_model(spark, root)
+    assert before <= {tuple(r) for r in rows(m.entries)}
+    assert rows(model.key_collisions(m)) == []
+    starts = scope.starts(loading.as_staging(results), scope.recode_noc(raw))
+    assert rows(differences(model.reconstruct_unordered(m), starts.select(*START_COLUMNS))) == []
+
+
+def test_differences_count_repeats(spark):
+    left = spark.createDataFrame([(1, None), (1, None), (2, "a"), (3, "b")], "x int, y string")
+    right = spark.createDataFrame([(1, None), (2, "a"), (4, "b")], "x int, y string")
+    assert sorted(rows(differences(left, right))) == [(1, None, 2, 1), (3, "b", 1, 0), (4, "b", 0, 1)]
+
+
 names = st.text(alphabet=st.sampled_from(list("ab Zé\"',")), min_size=1, max_size=6)
 start_rows = st.lists(st.tuples(
     st.integers(1, 5), names, st.sampled_from(["M", "F", None]), st.one_of(st.none(), st.integers(15, 60)),
