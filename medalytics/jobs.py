@@ -16,7 +16,7 @@ from medalytics.plans import (analytics, athletes, country, learning, loading, p
 from medalytics.plans import model as model_plan
 from medalytics.session import new_run_dir
 from medalytics.sources import delivery, sinks, tables
-from medalytics.streaming import feed
+from medalytics.streaming import feed, standings
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -569,6 +569,21 @@ def live_awards_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.awards_with_names(messages, _results(spark, data_dir))
 
 
+def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_stream(spark, tables.table_path(data_dir, "result_feed") + "*", base_path=data_dir)
+
+
+def all_time_medal_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medals of the results history and the live feed together."""
+    return standings.follow_medals(_feed_stream(spark, data_dir), _starts(spark, data_dir),
+                                   _lookup(spark, data_dir), new_run_dir(spark, "standings"))
+
+
+def late_feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live awards revoked after they were first shown."""
+    return standings.follow_corrections(_feed_stream(spark, data_dir), new_run_dir(spark, "corrections"))
+
+
 # Whole run ---------------------------------------------------------------
 
 def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:

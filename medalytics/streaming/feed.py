@@ -1,18 +1,19 @@
 """The live award feed as a Structured Streaming job.
 
 Messages are read from a file source (one file or folder of Parquet per
-delivery) in arrival order and processed in micro-batches by
-``foreachBatch``. Each batch:
-
-1. keeps the first arrival of each message id in the batch, then drops ids
-   already stored (delivery is at least once, copies share the payload);
-2. flags messages whose event time is more than an hour behind the latest
-   event time seen before them, from a running maximum carried between
-   batches, and stores them in a side table (they are still counted);
-3. puts messages with a null committee or an unknown medal word in a
-   quarantine table;
-4. appends those rows and then rewrites the derived tables: medal table,
-   hourly medal counts, and revocations that match no award.
+delivery) and processed in micro-batches by ``foreachBatch``. Each batch:
+
+1. keeps the first arrival of each message id in the batch, then drops copies
+   that arrived no earlier than the stored one (delivery is at least once);
+2. appends those rows to the stored messages, so that a file read late can
+   still bring the copy that arrived first;
+3. rewrites the derived tables from the stored messages: medal table, hourly
+   medal counts, revocations that match no award, messages whose event time is
+   more than an hour behind the latest one seen before them (they are still
+   counted), and a quarantine of messages with a null committee or an unknown
+   medal word.
+
+The result is the same whatever the order in which files are read.
 
 Exactly once: the stream checkpoint records which input each batch read, and
 every table is written through a commit log (``sources.sinks``). A batch that
@@ -32,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from medalytics.schema import FEED_SCHEMA, MEDALS
-from medalytics.session import work_root
+from medalytics.session import stored, work_root
 from medalytics.sources import sinks
 
 LATE_AFTER = "INTERVAL 1 HOUR"
@@ -55,15 +56,19 @@ TIE_ORDER = ["received_ts", "_no_noc", "noc", "medal", "action", "ref_feed_id",
              "athlete_id", "sport", "event"]
 
 
+def arrival_order() -> F.Column:
+    """A message's place among the copies of its id; the smallest counts."""
+    return F.struct(*[F.col("noc").isNull().alias(c) if c == "_no_noc" else F.col(c)
+                      for c in TIE_ORDER])
+
+
 def first_arrivals(messages: DataFrame) -> DataFrame:
     """One row per feed_id: the copy with the smallest received_ts.
 
     Copies normally share their payload; when copies that arrived at the same
     instant differ, the choice is made deterministic by ``TIE_ORDER``.
     """
-    key = F.struct(*[F.col("noc").isNull().alias(c) if c == "_no_noc" else F.col(c)
-                     for c in TIE_ORDER])
-    first = F.min_by(F.struct(*FEED_COLUMNS), key)
+    first = F.min_by(F.struct(*FEED_COLUMNS), arrival_order())
     return (messages.groupBy("feed_id").agg(first.alias("_m"))
             .select(*[F.col(f"_m.{c}").alias(c) for c in FEED_COLUMNS]))
 
@@ -107,7 +112,7 @@ def unmatched_revokes(messages: DataFrame) -> DataFrame:
             .select("feed_id", "ref_feed_id", "received_ts"))
 
 
-def late_messages(arrivals: DataFrame, seen_before: F.Column | None = None) -> DataFrame:
+def late_messages(arrivals: DataFrame) -> DataFrame:
     """First arrivals whose event time trails the latest earlier one by over an hour.
 
     ``max_seen_ts`` is the largest event time among arrivals with a strictly
@@ -115,8 +120,7 @@ def late_messages(arrivals: DataFrame, seen_before: F.Column | None = None) -> D
     without a single global window: the maximum of each minute of arrivals is
     carried on over the minutes, of which there are few, and the running
     maximum inside a minute is taken with a range frame, so that equal arrival
-    times never see each other. ``seen_before`` adds the maximum carried from
-    earlier batches.
+    times never see each other.
     """
     ordered = (arrivals.withColumn("_t", F.unix_micros("received_ts"))
                .withColumn("_part", F.floor(F.col("_t") / 60_000_000)))
@@ -126,11 +130,8 @@ def late_messages(arrivals: DataFrame, seen_before: F.Column | None = None) -> D
     within = (Window.partitionBy("_part").orderBy("_t")
               .rangeBetween(Window.unboundedPreceding, -1))
     local = ordered.withColumn("_local", F.max("event_ts").over(within))
-    seen = F.greatest(F.col("_local"), F.col("_carry"))
-    if seen_before is not None:
-        seen = F.greatest(seen, seen_before)
     flagged = (local.join(carry, "_part", "left")
-               .withColumn("max_seen_ts", seen))
+               .withColumn("max_seen_ts", F.greatest("_local", "_carry")))
     return (flagged.where(F.col("event_ts") < F.col("max_seen_ts") - F.expr(LATE_AFTER))
             .select("feed_id", "event_ts", "received_ts", "max_seen_ts"))
 
@@ -141,32 +142,23 @@ class FeedProcessor:
     def __init__(self, root: str):
         self.root = root
 
-    def stored(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return sinks.read_published(spark, self.root, "messages")
-        except FileNotFoundError:
-            return None
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = first_arrivals(batch)
-        history = self.stored(spark)
-        carried = None
-        if history is not None:
-            fresh = fresh.join(history.select("feed_id"), "feed_id", "left_anti")
-            carried = history.agg(F.max("event_ts")).first()[0]
-        # Stored once in the shared checkpoint folder: the three writes below
-        # read it instead of recomputing the batch.
-        fresh = fresh.checkpoint(eager=True)
-        seen_before = F.lit(carried).cast("timestamp") if carried is not None else None
-        late = late_messages(fresh, seen_before)
-        sinks.publish({"messages": fresh, "late_messages": late,
-                       "quarantine": quarantined(fresh)}, self.root, extend=True)
-        messages = sinks.read_published(spark, self.root, "messages")
-        sinks.publish({"medal_table": medal_table(messages),
+        if sinks.latest_commit(spark, self.root) is not None:
+            known = (sinks.read_published(spark, self.root, "copies")
+                     .select("feed_id", arrival_order().alias("_known")))
+            fresh = (fresh.withColumn("_order", arrival_order()).alias("f")
+                     .join(known.alias("k"), F.expr("f.feed_id = k.feed_id AND k._known <= f._order"), "left_anti")
+                     .select(*FEED_COLUMNS))
+        sinks.publish({"copies": fresh}, self.root, extend=True)
+        # Stored once; the tables below would each repeat the grouping.
+        messages = stored(first_arrivals(sinks.read_published(spark, self.root, "copies")), "feed-messages")
+        sinks.publish({"messages": messages, "medal_table": medal_table(messages),
                        "medals_hourly": medals_hourly(messages),
-                       "unmatched_revokes": unmatched_revokes(messages)},
-                      os.path.join(self.root, "derived"))
+                       "unmatched_revokes": unmatched_revokes(messages),
+                       "late_messages": late_messages(messages),
+                       "quarantine": quarantined(messages)}, os.path.join(self.root, "derived"))
 
 
 def run_feed(spark: SparkSession, path: str, root: str, base_path: str | None = None,
@@ -182,8 +174,6 @@ def run_feed(spark: SparkSession, path: str, root: str, base_path: str | None =
 
 def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table written by the feed job under ``root``."""
-    if name in ("messages", "late_messages", "quarantine"):
-        return sinks.read_published(spark, root, name)
     return sinks.read_published(spark, os.path.join(root, "derived"), name)
 
 
