@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from medalytics.operators import constraints
-from medalytics.plans import (analytics, athletes, country, learning, loading, pipeline, rankings,
-                              scope, transfers, validation)
+from medalytics.plans import (analytics, athletes, country, editions, exports, learning, loading, pipeline,
+                              rankings, scope, transfers, validation)
 from medalytics.plans import model as model_plan
 from medalytics.session import new_run_dir
 from medalytics.sources import delivery, sinks, tables
@@ -528,6 +528,32 @@ def medal_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.medal_likelihood(_starts(spark, data_dir))
 
 
+def medal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected medals of every committee at editions after 2008."""
+    return learning.medal_forecast(_starts(spark, data_dir))
+
+
+def youngest_medallists_per_sport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Youngest medallists of each sport and sex, implausible ages apart."""
+    return analytics.youngest_medallists_per_sport(_starts(spark, data_dir))
+
+
+def host_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medals at home editions against the mean of others."""
+    return editions.host_advantage(_starts(spark, data_dir), tables.read_table(spark, data_dir, "edition_hosts"),
+                                   _lookup(spark, data_dir))
+
+
+def athlete_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athletes of each debut edition who came back."""
+    return editions.athlete_retention(_starts(spark, data_dir))
+
+
+def programme_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events added, brought back or dropped at each edition."""
+    return editions.programme_changes(_starts(spark, data_dir))
+
+
 # Live feed ---------------------------------------------------------------
 
 def _feed_output(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -584,6 +610,14 @@ def late_feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.follow_corrections(_feed_stream(spark, data_dir), new_run_dir(spark, "corrections"))
 
 
+# Exports -----------------------------------------------------------------
+
+def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the reports as CSV, each checked by reading it back; their sizes."""
+    return exports.export_reports_csv(_results(spark, data_dir), tables.read_committee_codes(spark, data_dir),
+                                      new_run_dir(spark, "reports_csv"))
+
+
 # Whole run ---------------------------------------------------------------
 
 def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:

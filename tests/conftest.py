@@ -42,7 +42,7 @@ def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
 
 
-TABLES = ["result_rows", "committee_codes", "source_lines", "result_feed"]
+TABLES = ["result_rows", "committee_codes", "source_lines", "result_feed", "edition_hosts"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -13,12 +13,12 @@ import os
 import pytest
 
 from medalytics import jobs
-from medalytics.plans import (analytics, athletes, country, model, rankings, scope, transfers,
+from medalytics.plans import (analytics, athletes, country, editions, model, rankings, scope, transfers,
                               validation)
 from medalytics.streaming import feed, standings
 from tests.conftest import as_multiset, data_root, duck, rows
 
-MODULES = [athletes, rankings, country, transfers, validation, scope, model, analytics, feed, standings]
+MODULES = [athletes, rankings, country, transfers, validation, scope, model, analytics, feed, standings, editions]
 
 # Queries whose SQL fixes a total order, so row order is compared as well.
 ORDERED = ["participations_by_region", "golds_by_region", "medals_by_region",
