@@ -14,6 +14,9 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Words whose ids a worker remembers; the cache starts anew beyond that.
 CACHED_WORDS = 400_000
 
+#: Stands for the first id after the ranks where special tokens are told apart.
+END_OF_TEXT = "<|endoftext|>"
+
 _WIDE_SPACE = re.compile(r"\s\s")
 
 
@@ -31,7 +34,10 @@ class _Words(dict):
 
 
 class Bpe:
-    """Encoder of one rank file; strings of special tokens count as ordinary text.
+    """Encoder of one rank file.
+
+    ``encode`` takes strings of special tokens as ordinary text, ``encode_special``
+    gives them their own id.
 
     A piece never spans a single space between two other characters, except
     as its first character, so a text can be encoded word by word. Texts with
@@ -45,6 +51,7 @@ class Bpe:
         self._encode = tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN,
                                          mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._words = _Words(self._encode)
+        self._end = np.array([len(ranks)], "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
@@ -58,6 +65,10 @@ class Bpe:
         return np.array(self._encode(first), "<u4").tobytes() + b"".join(
             map(self._words.__getitem__, rest))
 
+    def encode_special(self, text: str | None) -> bytes:
+        """As ``encode``, with one id for each ``END_OF_TEXT``; the text between is encoded apart."""
+        return self._end.join(map(self.encode, (text or "").split(END_OF_TEXT)))
+
 
 @lru_cache(4)
 def encoder(folder: str, name: str) -> Bpe:

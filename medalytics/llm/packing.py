@@ -37,7 +37,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def _cut(batches: Iterator[pa.RecordBatch], folder: str, name: str, size: int, end: int) -> Iterator[pa.RecordBatch]:
-    encode = encoder(folder, name).encode
+    encode = encoder(folder, name).encode_special
     last = np.array([end], "<u4").tobytes()
     for batch in T.slices(batches):
         rows = []

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from medalytics.llm import text as T
 from medalytics.llm.bpe import default_folder, encoder
 
-TOKENIZERS = ("byte_bpe_50k",)
+TOKENIZERS = ("byte_bpe_50k", "byte_bpe_multi_50k")
 GROUP = ["source", "lang", "tokenizer"]
 SUMS = ["n_docs", "n_tokens"]
 DELTA_SCHEMA = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
@@ -88,29 +88,40 @@ class TokenLedger:
                removed: DataFrame | None = None) -> bool:
         """Add a batch to the totals once; False if its id is already committed.
 
-        The sums are written to a fresh folder first. The record that names the
-        folder is created only if the id has none, so of two writers of one
-        batch one wins, and a stopped run leaves the totals as they were.
+        The sums are written to a fresh folder first, then the record that names
+        the folder. The record is written in full before it is moved to its place,
+        and never over another one: a run stopped at any point can be repeated, and
+        of two writers of one batch one wins.
         """
         if self.is_committed(batch_id):
             return False
         folder = f"deltas/{uuid.uuid4().hex}"
         signed_totals(added, removed).coalesce(1).write.parquet(f"{self.root}/{folder}")
-        path, fs = self._path(f"commits/{quote(batch_id, safe='')}.json")
+        record, fs = self._path(f"pending/{uuid.uuid4().hex}.json")
+        out = fs.create(record, False)
+        out.write(bytearray(json.dumps({"batch": batch_id, "folder": folder}).encode()))
+        out.close()
+        return self._move(record, f"commits/{quote(batch_id, safe='')}.json")
+
+    def _move(self, record, name: str) -> bool:
+        """Move a written record to ``name``; False if there is one already."""
+        path, fs = self._path(name)
+        fs.mkdirs(path.getParent())
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        context = hadoop.FileContext.getFileContext(path.toUri(), self.spark._jsc.hadoopConfiguration())
+        keep_existing = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
         try:
-            out = fs.create(path, False)
+            context.rename(record, path, keep_existing)
         except Exception:
             if fs.exists(path):
                 return False
             raise
-        out.write(bytearray(json.dumps({"batch": batch_id, "folder": folder}).encode()))
-        out.close()
         return True
 
     def totals(self) -> DataFrame:
         """Current (source, lang, tokenizer, n_docs, n_tokens)."""
         path, fs = self._path("commits")
-        if not fs.exists(path):
+        if not fs.exists(path) or not len(fs.listStatus(path)):
             return self.spark.createDataFrame([], DELTA_SCHEMA)
         records = self.spark.read.schema("batch string, folder string").json(f"{self.root}/commits")
         folders = [f"{self.root}/{r.folder}" for r in records.select("folder").collect()]
