@@ -1,35 +1,34 @@
-"""Tables that follow the award feed by keyed streaming state.
+"""Tables that follow the award feed by what is known of each award.
 
-Both jobs keep one small state per award: its first counted copy and whether, or
-when, it was revoked. A batch touches only the awards it names, so its cost does
-not grow with the feed, and as the state merges minima, the order in which files
-are read changes nothing. A revocation may come at any time, so state is kept for
-the whole edition.
+Both jobs append, for each award that a batch names, its first counted copy and its
+first revocation in that batch. The smallest of these over all batches decide, so
+neither the order in which files are read nor a batch that is repeated after a stop
+changes anything, and a batch costs what it holds. A revocation may come at any
+time, so awards are kept for the whole edition.
 
 * ``follow_medals`` adds the feed's awards to the medals of the results history.
-  The state yields signed changes (an award counted, revoked, or moved to an
-  earlier copy), which are added to the totals of the batch before.
+  Like the other tables over the whole feed, the totals are brought up to date after
+  the first, second, fourth, eighth batch and so on, and at the end of each run.
 * ``follow_corrections`` lists awards that were revoked after they were shown.
 
-Totals are committed together with the number of the batch they include. A batch
-that is repeated after a stop is then known, and counts once.
+Totals are committed together with the number of batches they include, so that the
+same change never counts twice.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from medalytics.operators.ranking import rank_by_scores
 from medalytics.plans.scope import STARTS_CTE, lookup_codes
 from medalytics.schema import MEDALS
 from medalytics.session import work_root
 from medalytics.sources import sinks
+from medalytics.streaming.feed import due
 
 COLOURS = {"gold": "Gold", "silver": "Silver", "bronze": "Bronze"}
 
@@ -43,28 +42,22 @@ def award_events(messages: DataFrame) -> DataFrame:
                     revoked.alias("revoked"), F.unix_micros("received_ts").alias("received"), "noc", "medal"))
 
 
-def award_changes(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge an award's new events into its state; yield what its count gains and loses."""
-    received, noc, medal, revoked = state.get if state.exists else (None, None, None, False)
-    before = None if revoked or noc is None else (noc, medal)
-    for frame in frames:
-        revoked = revoked or bool(frame["revoked"].any())
-        awards = frame[~frame["revoked"]]
-        copies = list(zip(awards["received"].tolist(), awards["noc"], awards["medal"]))
-        if noc is not None:
-            copies.append((received, noc, medal))
-        if copies:
-            received, noc, medal = min(copies)
-    state.update((received, noc, medal, revoked))
-    after = None if revoked or noc is None else (noc, medal)
-    if before != after:
-        changes = [(*award, n) for award, n in ((before, -1), (after, 1)) if award]
-        yield pd.DataFrame(changes, columns=["noc", "medal", "n"])
+def award_times(events: DataFrame) -> DataFrame:
+    """(award_id, shown, revoked): first counted copy and first revocation of each award."""
+    copy = F.when(~F.col("revoked"), F.struct("received", "noc", "medal"))
+    return events.groupBy("award_id").agg(
+        F.min(copy).alias("shown"), F.min(F.when(F.col("revoked"), F.col("received"))).alias("revoked"))
+
+
+def all_times(spark: SparkSession, root: str) -> DataFrame:
+    """``award_times`` over all batches stored under ``root``."""
+    return (sinks.read_published(spark, root, "times").groupBy("award_id")
+            .agg(F.min("shown").alias("shown"), F.min("revoked").alias("revoked")))
 
 
 def medals_of(starts_df: DataFrame) -> DataFrame:
-    """(noc, gold, silver, bronze): medal starts of each committee."""
-    return starts_df.groupBy("noc").agg(*(F.count_if(F.col("medal") == m).alias(c) for c, m in COLOURS.items()))
+    """(noc, gold, silver, bronze): medal starts of each committee that has any."""
+    return starts_df.where(F.col("medal").isin(MEDALS)).groupBy("noc").agg(*(F.count_if(F.col("medal") == m).alias(c) for c, m in COLOURS.items()))
 
 
 def standings(history: DataFrame, live: DataFrame) -> DataFrame:
@@ -93,6 +86,20 @@ def add_changes(root: str) -> Callable[[DataFrame, int], None]:
     return add
 
 
+def count_awards(spark: SparkSession, root: str, times_root: str) -> None:
+    """Bring the totals under ``root`` up to date with the stored batches."""
+    commit = sinks.latest_commit(spark, times_root)
+    if commit is None:
+        return
+    counted = (all_times(spark, times_root).where("shown IS NOT NULL AND revoked IS NULL")
+               .groupBy("shown.noc", "shown.medal").agg(F.count(F.lit(1)).alias("n")))
+    if sinks.latest_commit(spark, root) is not None:
+        before = sinks.read_published(spark, root, "live").select("noc", F.explode(F.create_map(
+            *(x for c, m in COLOURS.items() for x in (F.lit(m), -F.col(c))))).alias("medal", "n"))
+        counted = counted.unionByName(before)
+    add_changes(root)(counted, len(commit["tables"]["times"]))
+
+
 def follow_medals(messages: DataFrame, starts_df: DataFrame, repaired_lookup: DataFrame, root: str) -> DataFrame:
     """Bring the all-time medal table under ``root`` up to date with a feed stream.
 
@@ -102,48 +109,39 @@ def follow_medals(messages: DataFrame, starts_df: DataFrame, repaired_lookup: Da
     """
     spark = starts_df.sparkSession
     work_root(spark)
-    history_root = os.path.join(root, "history")
+    history_root, times_root = os.path.join(root, "history"), os.path.join(root, "times")
     if sinks.latest_commit(spark, history_root) is None:
         sinks.publish({"history": medals_of(starts_df)}, history_root)
     known = lookup_codes(repaired_lookup).withColumn("_known", F.lit(True))
-    events = (award_events(messages).join(known, "noc", "left").where("revoked OR _known")
-              .select("award_id", "revoked", "received", "noc", "medal"))
-    changes = events.groupBy("award_id").applyInPandasWithState(
-        award_changes, "noc string, medal string, n long",
-        "received long, noc string, medal string, revoked boolean", "update", GroupStateTimeout.NoTimeout)
-    _run(changes, add_changes(root), root)
+
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        events = award_events(batch).join(known, "noc", "left").where("revoked OR _known")
+        if due(len(sinks.publish({"times": award_times(events)}, times_root, extend=True)["times"])):
+            count_awards(spark, root, times_root)
+
+    _run(messages, follow, root)
+    count_awards(spark, root, times_root)
     return sinks.read_published(spark, root, "standings")
 
 
 def follow_corrections(messages: DataFrame, root: str) -> DataFrame:
-    """Awards revoked after they were first shown, from a feed stream, to its present end.
-
-    Each batch appends the present times of the revoked awards it touched. The
-    newest of an award's rows counts: an earlier copy of either message may turn up
-    later and change the delay, or show that the award was revoked before it was seen.
-    """
+    """Awards revoked after they were first shown, from a feed stream, to its present end."""
     spark = messages.sparkSession
     work_root(spark)
-    award = F.when(~F.col("revoked"), F.struct("received", "noc", "medal"))
-    times = award_events(messages).groupBy("award_id").agg(
-        F.min(award).alias("shown"), F.min(F.when(F.col("revoked"), F.col("received"))).alias("revoked"))
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.where("shown IS NOT NULL AND revoked IS NOT NULL")
-        sinks.publish({"times": touched.withColumn("batch_id", F.lit(batch_id).cast("long"))}, root, extend=True)
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        sinks.publish({"times": award_times(award_events(batch))}, root, extend=True)
 
-    _run(times, append, root)
-    newest = (sinks.read_published(spark, root, "times").groupBy("award_id")
-              .agg(F.max_by(F.struct("shown", "revoked"), "batch_id").alias("t"))
-              .select("award_id", "t.shown.*", "t.revoked").where("revoked > received"))
-    return newest.select(F.col("award_id").alias("feed_id"), "noc", "medal",
-                         F.timestamp_micros("received").alias("shown_ts"), F.timestamp_micros("revoked").alias("revoked_ts"),
-                         ((F.col("revoked") - F.col("received")) / 1e6).alias("delay_seconds"))
+    _run(messages, follow, root)
+    late = all_times(spark, root).select("award_id", "shown.*", "revoked").where("revoked > received")
+    return late.select(F.col("award_id").alias("feed_id"), "noc", "medal",
+                       F.timestamp_micros("received").alias("shown_ts"), F.timestamp_micros("revoked").alias("revoked_ts"),
+                       ((F.col("revoked") - F.col("received")) / 1e6).alias("delay_seconds"))
 
 
 def _run(stream: DataFrame, write: Callable[[DataFrame, int], None], root: str) -> None:
     """Process everything the stream offers now, then stop."""
-    (stream.writeStream.outputMode("update").foreachBatch(write)
+    (stream.writeStream.foreachBatch(write)
      .option("checkpointLocation", os.path.join(root, "_checkpoint"))
      .trigger(availableNow=True).start().awaitTermination())
 
