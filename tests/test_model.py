@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from medalytics.operators.compare import differences
 from medalytics.plans import loading, model, scope
 from medalytics.schema import RESULT_SCHEMA, START_COLUMNS
-from medalytics.session import new_run_dir
+from medalytics.session import new_run_dir, stored
 from medalytics.sources import sinks, tables
 from tests.conftest import as_multiset, duck, rows
 
@@ -176,3 +176,15 @@ def test_participation_view_matches_starts(spark, request, folder):
     m = model.build_model(scope.starts(tables.read_results(spark, data_dir), lookup), lookup)
     got = rows(model.participations_view(m))
     assert as_multiset(got) == as_multiset(duck(data_dir).sql(model.BUILD_PARTICIPATIONS_SQL).fetchall())
+
+
+def test_split_reads_stored_athletes_and_entries(spark, small_dir):
+    starts = scope.starts(tables.read_results(spark, small_dir), tables.read_committee_codes(spark, small_dir))
+    keyed = stored(model.keyed_starts(starts), "test-starts")
+    settled, natural = model.settled(keyed)
+    for m in [model.split(keyed, tables.read_committee_codes(spark, small_dir)),
+              model.split(settled, tables.read_committee_codes(spark, small_dir), natural)]:
+        for table, expected in [(m.athletes, model.build_athletes(keyed)), (m.entries, model.build_entries(keyed))]:
+            assert as_multiset(rows(table.select(*expected.columns))) == as_multiset(rows(expected))
+            # Grouped before, so reading the table again shuffles nothing.
+            assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
