@@ -46,3 +46,8 @@ def test_tasks_do_not_hold_what_they_read(spark, results_dir, capsys):
                    varying_attributes(cleaned, "id", ["name", "age"]), jobs._starts(spark, results_dir)):
         gathered = plan(report, capsys).split("REPARTITION_BY_COL")
         assert len(gathered) == 2 and "Aggregate(keys=[id" not in gathered[1]
+
+
+def test_starts_are_found_once(spark, results_dir, capsys):
+    found = plan(jobs.medal_likelihood(spark, results_dir), capsys)
+    assert "REPARTITION_BY_COL" not in found and "result_rows.parquet" not in found
