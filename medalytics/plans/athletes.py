@@ -32,7 +32,8 @@ def _values(profiles_df: DataFrame) -> DataFrame:
         return F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("column"), text.alias("text"), number.alias("number")))
 
     known = F.array_compact(F.array(*(value(c) for c in TEXTS + NUMBERS)))
-    return (profiles_df.select("id", "n", F.explode(known).alias("_value")).select("id", "_value.*", "n")
+    # Gathered by athlete before each profile becomes several rows; all that follows is grouped by athlete.
+    return (profiles_df.repartition("id").select("id", "n", F.explode(known).alias("_value")).select("id", "_value.*", "n")
             .groupBy("id", "column", "text", "number").agg(F.sum("n").alias("n")))
 
 
