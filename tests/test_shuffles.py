@@ -6,6 +6,7 @@ import pytest
 
 from medalytics import jobs
 from medalytics.operators import constraints
+from medalytics.operators.compare import digest_counts
 from medalytics.operators.profile import varying_attributes
 from medalytics.schema import LOOKUP_SCHEMA, RESULT_SCHEMA
 
@@ -51,3 +52,17 @@ def test_tasks_do_not_hold_what_they_read(spark, results_dir, capsys):
 def test_starts_are_found_once(spark, results_dir, capsys):
     found = plan(jobs.medal_likelihood(spark, results_dir), capsys)
     assert "REPARTITION_BY_COL" not in found and "result_rows.parquet" not in found
+
+
+def test_reconciliation_moves_digests_instead_of_rows(spark, results_dir, capsys):
+    reconciled = jobs.reconcile_model(spark, results_dir)
+    assert "hashpartitioning(_digest" in plan(reconciled, capsys)
+    assert [tuple(r) for r in reconciled.collect()] == [(11, 9, 2, 0)]
+
+
+def test_digests_tell_rows_apart(spark):
+    texts = [("a", "bc"), ("ab", "c"), (None, "a"), ("a", None), ("", "a"), ("-", "a"), ("1:a", ""), ("", "1:a")]
+    left = spark.createDataFrame(texts + texts[:1], "x string, y string")
+    right = spark.createDataFrame(texts, "x string, y string")
+    counts = [tuple(r)[1:] for r in digest_counts(left, right).collect()]
+    assert sorted(counts) == [(1, 1)] * 7 + [(2, 1)]
