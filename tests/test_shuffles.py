@@ -54,6 +54,14 @@ def test_starts_are_found_once(spark, results_dir, capsys):
     assert "REPARTITION_BY_COL" not in found and "result_rows.parquet" not in found
 
 
+def test_rebuilding_starts_moves_participations_once_by_keys(spark, results_dir, capsys):
+    rebuilt = jobs.reconstruct_results(spark, results_dir)
+    found = plan(rebuilt, capsys)
+    assert found.count("REPARTITION_BY_COL") == 2  # athletes and participations, each by the key of its join
+    assert "ENSURE_REQUIREMENTS" in found and "hashpartitioning(id" not in found
+    assert rebuilt.count() == 9
+
+
 def test_reconciliation_moves_digests_instead_of_rows(spark, results_dir, capsys):
     reconciled = jobs.reconcile_model(spark, results_dir)
     assert "hashpartitioning(_digest" in plan(reconciled, capsys)
