@@ -74,3 +74,8 @@ def test_digests_tell_rows_apart(spark):
     right = spark.createDataFrame(texts, "x string, y string")
     counts = [tuple(r)[1:] for r in digest_counts(left, right).collect()]
     assert sorted(counts) == [(1, 1)] * 7 + [(2, 1)]
+
+
+def test_digests_take_sixteen_bytes_whatever_the_row(spark):
+    rows = spark.createDataFrame([("a", 1), ("a" * 900, None)], "x string, y int")
+    assert {len(r["_digest"]) for r in digest_counts(rows, rows).collect()} == {16}
