@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from medalytics.operators import constraints
 from medalytics.operators.compare import row_counts
-from medalytics.plans import country
+from medalytics.plans import country, transfers
 from medalytics.plans.pipeline import REPORTS, Report
 from medalytics.plans.scope import drop_out_of_scope, recode_noc, starts, with_region
 from medalytics.session import stored
@@ -33,6 +33,9 @@ EXPORTED: dict[str, Report] = {name: REPORTS[name] for name in [
     "sport_medal_count": lambda s, r, c, l: country.sport_medal_count(s),
 }
 
+# Reports on moves into and out of one committee; they need the starts of its athletes only.
+MOVES = {"arrival_count", "arrivals", "arrival_golds", "departure_count", "departures", "departure_medals"}
+
 # Records may run over several lines, so a file is read by one task.
 CSV_READ_RECORDS = {**sinks.CSV_READ, "multiLine": "true", "lineSep": "\n"}
 
@@ -82,7 +85,8 @@ def export_tables(tables: dict[str, DataFrame], root: str) -> DataFrame:
 def export_reports_csv(results: DataFrame, raw_lookup: DataFrame, root: str) -> DataFrame:
     """Compute the reports of ``EXPORTED`` from one start table and export each as CSV."""
     lookup = recode_noc(raw_lookup)
-    starts_df = stored(starts(results, lookup), "starts")
+    marked = stored(transfers.mark_members(starts(results, lookup)), "starts")
+    starts_df, members = marked.drop("member"), marked.where("member").drop("member")
     region_starts, cleaned = with_region(starts_df, lookup), drop_out_of_scope(results)
-    return export_tables({name: report(starts_df, region_starts, cleaned, lookup)
+    return export_tables({name: report(members if name in MOVES else starts_df, region_starts, cleaned, lookup)
                           for name, report in EXPORTED.items()}, root)

@@ -8,6 +8,7 @@ from medalytics import jobs
 from medalytics.operators import constraints
 from medalytics.operators.compare import digest_counts
 from medalytics.operators.profile import varying_attributes
+from medalytics.plans import exports, transfers
 from medalytics.schema import LOOKUP_SCHEMA, RESULT_SCHEMA
 
 
@@ -79,3 +80,24 @@ def test_digests_tell_rows_apart(spark):
 def test_digests_take_sixteen_bytes_whatever_the_row(spark):
     rows = spark.createDataFrame([("a", 1), ("a" * 900, None)], "x string, y int")
     assert {len(r["_digest"]) for r in digest_counts(rows, rows).collect()} == {16}
+
+
+def test_members_are_marked_without_another_shuffle(spark, results_dir, capsys):
+    starts = jobs._starts(spark, results_dir)
+    marked = transfers.mark_members(starts, "AAA")
+    shuffles = [plan(df, capsys).count("Exchange hashpartitioning(") for df in (starts, marked)]
+    assert shuffles[0] == shuffles[1] and marked.where("member").count() == 9
+
+
+def test_moves_need_only_the_starts_of_members(spark):
+    # Made-up athletes: 1 arrives, 2 leaves, 3 stays away, 4 stays, 5 comes back under another name.
+    moves = [(1, "A", "BBB", 2000), (1, "A", "XVA", 2004), (2, "B", "XVA", 2000), (2, "B", "CCC", 2004),
+             (3, "C", "BBB", 2000), (3, "C", "CCC", 2004), (4, "D", "XVA", 2000), (4, "D", "XVA", 2004),
+             (5, "E", "XVA", 2000), (5, "E", "BBB", 2004), (5, "E 2", "XVA", 2008)]
+    starts = spark.createDataFrame([(*m, f"Team {m[2]}", "Gold") for m in moves],
+                                   "id long, name string, noc string, year int, team string, medal string")
+    members = transfers.mark_members(starts).where("member").drop("member")
+    assert members.count() == 9
+    for name in exports.MOVES:
+        whole, part = ([tuple(r) for r in exports.EXPORTED[name](df, None, None, None).collect()] for df in (starts, members))
+        assert whole and sorted(whole) == sorted(part)
