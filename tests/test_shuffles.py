@@ -10,6 +10,8 @@ from medalytics.operators.compare import digest_counts
 from medalytics.operators.profile import varying_attributes
 from medalytics.plans import exports, transfers
 from medalytics.schema import LOOKUP_SCHEMA, RESULT_SCHEMA
+from medalytics.session import stored
+from medalytics.sources import sinks
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +103,10 @@ def test_moves_need_only_the_starts_of_members(spark):
     for name in exports.MOVES:
         whole, part = ([tuple(r) for r in exports.EXPORTED[name](df, None, None, None).collect()] for df in (starts, members))
         assert whole and sorted(whole) == sorted(part)
+
+
+def test_written_tables_are_compressed_well(spark, tmp_path):
+    numbers = spark.range(3)
+    sinks.publish({"numbers": numbers}, str(tmp_path))
+    for table in (stored(numbers, "numbers"), sinks.read_published(spark, str(tmp_path), "numbers")):
+        assert table.count() == 3 and all(".zstd." in name for name in table.inputFiles())
